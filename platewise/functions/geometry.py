@@ -40,10 +40,9 @@ def polygon_area(polygon) -> Column:
 
     def term(acc, i):
         j = (i + F.lit(1)) % n
-        xi = p.getItem(i)["x"].cast("bigint")
-        yi = p.getItem(i)["y"].cast("bigint")
-        xj = p.getItem(j)["x"].cast("bigint")
-        yj = p.getItem(j)["y"].cast("bigint")
+        vi, vj = F.get(p, i), F.get(p, j)
+        xi, yi = vi["x"].cast("bigint"), vi["y"].cast("bigint")
+        xj, yj = vj["x"].cast("bigint"), vj["y"].cast("bigint")
         return acc + (xi * yj - xj * yi)
 
     twice = F.aggregate(F.sequence(F.lit(0), n - F.lit(1)), F.lit(0).cast("bigint"), term)
