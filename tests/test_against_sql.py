@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from platewise.plans import batch, dashboard
+from platewise.plans import batch, dashboard, inspection
 from tests.conftest import assert_same_rows, tables_dir
 
 CASES = {
@@ -24,6 +24,26 @@ CASES = {
     "meal_detail": (dashboard.meal_detail, dashboard.MEAL_DETAIL_SQL),
     "conform_items": (dashboard.conform_items, dashboard.CONFORM_ITEMS_SQL),
     "import_legacy_items": (dashboard.import_legacy_items, dashboard.IMPORT_LEGACY_ITEMS_SQL),
+    "snap_polygon": (inspection.snap_polygon, inspection.SNAP_POLYGON_SQL),
+    "polygon_area": (inspection.polygon_area, inspection.POLYGON_AREA_SQL),
+    "filter_confidence": (inspection.filter_confidence, inspection.FILTER_CONFIDENCE_SQL),
+    "default_plate": (inspection.default_plate, inspection.DEFAULT_PLATE_SQL),
+    "explode_items": (inspection.explode_items, inspection.EXPLODE_ITEMS_SQL),
+    "resolve_class_names": (inspection.resolve_class_names, inspection.RESOLVE_CLASS_NAMES_SQL),
+    "unknown_class_ids": (inspection.unknown_class_ids, inspection.UNKNOWN_CLASS_IDS_SQL),
+    "lookup_nutrition": (inspection.lookup_nutrition, inspection.LOOKUP_NUTRITION_SQL),
+    "catalog_misses": (inspection.catalog_misses, inspection.CATALOG_MISSES_SQL),
+    "validate_detections": (inspection.validate_detections, inspection.VALIDATE_DETECTIONS_SQL),
+    "validate_meals": (inspection.validate_meals, inspection.VALIDATE_MEALS_SQL),
+    "annotation_overlay": (inspection.annotation_overlay, inspection.ANNOTATION_OVERLAY_SQL),
+    "image_id_collisions": (inspection.image_id_collisions, inspection.IMAGE_ID_COLLISIONS_SQL),
+    "annotated_path_collisions": (inspection.annotated_path_collisions, inspection.ANNOTATED_PATH_COLLISIONS_SQL),
+    "annotated_path": (inspection.annotated_path, inspection.ANNOTATED_PATH_SQL),
+    "format_timestamps": (inspection.format_timestamps, inspection.FORMAT_TIMESTAMPS_SQL),
+    "join_ingredients": (inspection.join_ingredients, inspection.JOIN_INGREDIENTS_SQL),
+    "load_catalog": (inspection.load_catalog, inspection.LOAD_CATALOG_SQL),
+    "photo_outcomes": (inspection.photo_outcomes, inspection.PHOTO_OUTCOMES_SQL),
+    "photos_to_infer": (inspection.photos_to_infer, inspection.PHOTOS_TO_INFER_SQL),
 }
 
 
