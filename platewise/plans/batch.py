@@ -184,3 +184,139 @@ joined AS (SELECT k.*, {_q.weight('k.area_px', 'l.plate_cm', 'k.density')} AS we
 SELECT food_item, CAST(sum({_q.tenths(_q.MEASURE_SQL['calories'])}) AS DOUBLE) / 10.0 AS total_calories
 FROM joined WHERE food_item IS NOT NULL GROUP BY food_item
 """
+
+_PAIRS = f"""
+log AS (SELECT image_id, user_id, "timestamp", image_path, plate_diameter_cm, {_q.plate()} AS plate_cm FROM meal_log),
+dets AS (SELECT DISTINCT ON (image_path, det_idx) * FROM detections WHERE model_name = 'best_1'),
+pairs AS (SELECT l.*, d.det_idx, d.class_id, d.confidence, d.polygon, {_q.polygon_area('d.polygon')} AS area_px,
+                 d.area_scale
+          FROM log l JOIN (SELECT *, 1 AS area_scale FROM dets) d ON d.image_path = l.image_path)"""
+
+#: attach_detections for best_1.
+ATTACH_DETECTIONS_SQL = f"""
+WITH {_PAIRS}
+SELECT image_id, user_id, "timestamp", image_path, plate_diameter_cm, det_idx, class_id, confidence, polygon
+FROM pairs
+"""
+
+_U = "(plate_cm / 500.0::DOUBLE)"
+
+#: calibrate_area for best_1.
+CALIBRATE_AREA_SQL = f"""
+WITH {_PAIRS}
+SELECT image_id, image_path, det_idx, plate_cm, area_px, area_px * ({_U} * {_U}) AS area_cm2 FROM pairs
+"""
+
+#: estimate_volume for best_1.
+ESTIMATE_VOLUME_SQL = f"""
+WITH {_PAIRS}
+SELECT image_id, image_path, det_idx, area_px * ({_U} * {_U}) AS area_cm2,
+       (area_px * ({_U} * {_U})) * 2.0::DOUBLE AS volume_cm3
+FROM pairs
+"""
+
+_KEPT_PAIRS = f"""
+WITH {_q.kept_items()},
+log AS (SELECT image_id, image_path, {_q.plate()} AS plate_cm FROM meal_log),
+pairs AS (SELECT l.image_id, l.image_path, k.det_idx, k.food_item, k.density, k.cal_100g, k.protein, k.fat,
+                 k.carbs, k.sugars, k.cholesterol, k.dietary_fiber, k.nutrition_density,
+                 {_q.weight('k.area_px', 'l.plate_cm', 'k.density')} AS weight_g
+          FROM log l JOIN kept_items k ON k.image_path = l.image_path)"""
+
+#: estimate_weight for best_1.
+ESTIMATE_WEIGHT_SQL = _KEPT_PAIRS + """
+SELECT image_id, image_path, det_idx, food_item, density, weight_g FROM pairs
+"""
+
+#: scale_nutrients for best_1.
+SCALE_NUTRIENTS_SQL = _KEPT_PAIRS + """
+SELECT image_id, image_path, det_idx, weight_g,
+       (weight_g / 100.0::DOUBLE) * cal_100g AS calories, (weight_g / 100.0::DOUBLE) * protein AS protein_g,
+       (weight_g / 100.0::DOUBLE) * fat AS fat_g, (weight_g / 100.0::DOUBLE) * carbs AS carbs_g,
+       (weight_g / 100.0::DOUBLE) * sugars AS sugars_g, (weight_g / 100.0::DOUBLE) * cholesterol AS cholesterol_mg,
+       (weight_g / 100.0::DOUBLE) * dietary_fiber AS dietary_fiber_g, nutrition_density
+FROM pairs
+"""
+
+#: flatten_items for best_1.
+FLATTEN_ITEMS_SQL = f"""
+SELECT image_id, user_id, "timestamp", image_path, food_item, estimated_weight_g, calories, protein_g, fat_g,
+       carbs_g, sugars_g, cholesterol_mg, dietary_fiber_g, nutrition_density, ingredients
+FROM ({ITEMS_FROM_LOG_SQL})
+"""
+
+
+def _model_items_sql(model: str) -> str:
+    return f"""
+    SELECT '{model}' AS model_name, image_id, plate_cm, {_q.tenths(_q.MEASURE_SQL['calories'])} AS cal,
+           {_q.tenths(_q.MEASURE_SQL['protein_g'])} AS protein, {_q.tenths(_q.MEASURE_SQL['fat_g'])} AS fat,
+           {_q.tenths(_q.MEASURE_SQL['sugars_g'])} AS sugars,
+           {_q.tenths(_q.MEASURE_SQL['cholesterol_mg'])} AS cholesterol,
+           {_q.tenths(_q.MEASURE_SQL['dietary_fiber_g'])} AS fiber,
+           {_q.tenths('nutrition_density')} AS nd
+    FROM (
+      WITH {_q.kept_items(model)},
+      log AS (SELECT image_id, image_path, {_q.plate()} AS plate_cm FROM meal_log)
+      SELECT l.image_id, l.plate_cm, k.*, {_q.weight('k.area_px', 'l.plate_cm', 'k.density')} AS weight
+      FROM log l JOIN kept_items k ON k.image_path = l.image_path
+    )"""
+
+
+#: headline_by_model over best_1, best_2 and best_3.
+HEADLINE_BY_MODEL_SQL = f"""
+WITH items AS ({' UNION ALL '.join(_model_items_sql(m) for m in ('best_1', 'best_2', 'best_3'))}),
+models AS (SELECT * FROM (VALUES ('best_1'), ('best_2'), ('best_3')) t(model_name)),
+agg AS (
+  SELECT model_name, count(DISTINCT image_id) AS meal_count,
+         CAST(sum(cal) AS DOUBLE) / 10.0 AS total_calories, CAST(sum(protein) AS DOUBLE) / 10.0 AS total_protein_g,
+         CAST(sum(fat) AS DOUBLE) / 10.0 AS total_fat_g, CAST(sum(sugars) AS DOUBLE) / 10.0 AS total_sugars_g,
+         CAST(sum(cholesterol) AS DOUBLE) / 10.0 AS total_cholesterol_mg,
+         CAST(sum(fiber) AS DOUBLE) / 10.0 AS total_fiber_g,
+         CAST(sum(nd) AS DOUBLE) / (count(nd) * 10.0) AS avg_nutrition_density
+  FROM items GROUP BY model_name
+)
+SELECT m.model_name, coalesce(meal_count, 0) AS meal_count, coalesce(total_calories, 0.0) AS total_calories,
+       coalesce(total_protein_g, 0.0) AS total_protein_g, coalesce(total_fat_g, 0.0) AS total_fat_g,
+       coalesce(total_sugars_g, 0.0) AS total_sugars_g, coalesce(total_cholesterol_mg, 0.0) AS total_cholesterol_mg,
+       coalesce(total_fiber_g, 0.0) AS total_fiber_g, avg_nutrition_density
+FROM models m LEFT JOIN agg USING (model_name)
+"""
+
+
+def _compare_model_sql(model: str) -> str:
+    return f"""
+    SELECT * FROM (
+      WITH kept AS (SELECT DISTINCT ON (image_path, det_idx) image_path, det_idx, class_id, polygon
+                    FROM detections WHERE model_name = '{model}' AND confidence > 0.25),
+      named AS (SELECT k.*, n.food_item, n.class_id IS NOT NULL AS known FROM kept k
+                LEFT JOIN (SELECT DISTINCT class_id, food_item FROM class_names WHERE model_name = '{model}') n
+                ON n.class_id = k.class_id),
+      priced AS (
+        SELECT n.image_path, n.known,
+          {_q.tenths(_q.weight(_q.polygon_area('n.polygon'), '26.0::DOUBLE',
+                               'CASE WHEN c.food_key IS NOT NULL THEN c.density ELSE d.density END')
+                     + ' / 100.0::DOUBLE * CASE WHEN c.food_key IS NOT NULL THEN coalesce(c.cal_100g, 0.0) '
+                       'ELSE coalesce(d.cal_100g, 0.0) END')} AS cal
+        FROM named n LEFT JOIN food_catalog c ON c.food_key = lower(n.food_item)
+        LEFT JOIN food_catalog d ON d.food_key = 'default')
+      SELECT '{model}' AS model_name, image_path, count(*) AS n_kept,
+             count(*) FILTER (WHERE NOT known) AS n_unknown, sum(cal) AS cal
+      FROM priced GROUP BY image_path
+    )"""
+
+
+#: compare_models over best_1, best_2 and best_3.
+COMPARE_MODELS_SQL = f"""
+WITH stats AS ({' UNION ALL '.join(_compare_model_sql(m) for m in ('best_1', 'best_2', 'best_3'))}),
+runs AS (SELECT image_path, model_name, any_value(status) AS run_status FROM photo_runs
+         WHERE image_path IN (SELECT image_path FROM meal_log) GROUP BY image_path, model_name),
+j AS (
+  SELECT r.image_path, r.model_name,
+    CASE WHEN r.run_status = 'error' OR coalesce(s.n_unknown, 0) > 0 THEN 'error'
+         WHEN coalesce(s.n_kept, 0) > 0 THEN 'ok' ELSE 'empty' END AS status, s.n_kept, s.cal
+  FROM runs r LEFT JOIN stats s ON s.image_path = r.image_path AND s.model_name = r.model_name
+)
+SELECT image_path, model_name, status, CASE WHEN status = 'ok' THEN n_kept ELSE 0 END AS n_items,
+       CASE WHEN status = 'ok' THEN CAST(cal AS DOUBLE) / 10.0 ELSE 0.0 END AS total_calories
+FROM j
+"""

@@ -44,6 +44,14 @@ CASES = {
     "load_catalog": (inspection.load_catalog, inspection.LOAD_CATALOG_SQL),
     "photo_outcomes": (inspection.photo_outcomes, inspection.PHOTO_OUTCOMES_SQL),
     "photos_to_infer": (inspection.photos_to_infer, inspection.PHOTOS_TO_INFER_SQL),
+    "attach_detections": (batch.attach_detections, batch.ATTACH_DETECTIONS_SQL),
+    "calibrate_area": (batch.calibrate_area, batch.CALIBRATE_AREA_SQL),
+    "estimate_volume": (batch.estimate_volume, batch.ESTIMATE_VOLUME_SQL),
+    "estimate_weight": (batch.estimate_weight, batch.ESTIMATE_WEIGHT_SQL),
+    "scale_nutrients": (batch.scale_nutrients, batch.SCALE_NUTRIENTS_SQL),
+    "flatten_items": (batch.flatten_items, batch.FLATTEN_ITEMS_SQL),
+    "headline_by_model": (batch.headline_by_model, batch.HEADLINE_BY_MODEL_SQL),
+    "compare_models": (batch.compare_models, batch.COMPARE_MODELS_SQL),
 }
 
 
