@@ -19,7 +19,7 @@ from platewise.operators.reports import TOTALS
 from platewise.operators.skew import hot_key_join
 
 
-def _ids_with_items(meal_log: DataFrame, items_per_photo: DataFrame, skew: dict | None) -> DataFrame:
+def ids_with_items(meal_log: DataFrame, items_per_photo: DataFrame, skew: dict | None) -> DataFrame:
     """(image_id, model_name) of every log row whose photo has an item under that model."""
     models_by_photo = (items_per_photo.groupBy("image_path")
                        .agg(F.collect_set("model_name").alias("_models")))
@@ -55,7 +55,7 @@ def headline_by_model(spark: SparkSession, meal_log: DataFrame, items_per_photo:
         F.sum(F.when(F.col("nutrition_density_tenths").isNotNull(), n)).alias("_density_rows"),
     )
     # Meals: distinct ids of log rows whose photo has at least one item.
-    meals = (_ids_with_items(meal_log, items_per_photo, skew)
+    meals = (ids_with_items(meal_log, items_per_photo, skew)
              .groupBy("model_name").agg(F.count_distinct("image_id").alias("meal_count")))
     names = spark.createDataFrame([(m,) for m in models], "model_name string")
     out = names.join(F.broadcast(figures), ["model_name"], "left").join(F.broadcast(meals), ["model_name"], "left")
@@ -75,7 +75,7 @@ def nutrient_totals_from_log(meal_log: DataFrame, items_per_photo: DataFrame,
     n = F.col("log_rows")
     totals = rows.agg(*[(F.coalesce(F.sum(F.col(f"{src}_tenths") * n), F.lit(0)) / F.lit(10.0)).alias(name)
                         for name, src in TOTALS])
-    meals = _ids_with_items(meal_log, items_per_photo, skew)
+    meals = ids_with_items(meal_log, items_per_photo, skew)
     count = meals.agg(F.count_distinct("image_id").alias("meal_count")).withColumn("_one", F.lit(1))
     return (count.join(totals.withColumn("_one", F.lit(1)), ["_one"], "inner")
             .select("meal_count", *[name for name, _ in TOTALS]))

@@ -158,10 +158,12 @@ def scale_nutrients(spark: SparkSession, tables_dir: str, model: str = DEFAULT_M
 _ITEM_SELECT = ",\n  ".join(
     [f"{_q.round1(expr)} AS {name}" for name, expr in _q.MEASURE_SQL.items()])
 
-#: estimate_nutrition's rows for best_1 (and flatten_items' 15 leading columns).
-ITEMS_FROM_LOG_SQL = f"""
-WITH {_q.kept_items()},
-log AS (SELECT image_id, user_id, "timestamp", image_path, {_q.plate()} AS plate_cm FROM meal_log),
+def items_from_log_sql(model: str = "best_1", log_filter: str = "TRUE") -> str:
+    """estimate_nutrition's rows for ``model`` over the log rows matching ``log_filter``."""
+    return f"""
+WITH {_q.kept_items(model)},
+log AS (SELECT image_id, user_id, "timestamp", image_path, {_q.plate()} AS plate_cm FROM meal_log
+        WHERE {log_filter}),
 joined AS (
   SELECT l.image_id, l.user_id, l."timestamp", l.image_path AS source_path, l.plate_cm, k.*,
          {_q.weight('k.area_px', 'l.plate_cm', 'k.density')} AS weight
@@ -171,10 +173,14 @@ SELECT image_id, user_id, "timestamp",
   'data/annotated/annotated_' || split_part(source_path, '/', -1) AS image_path,
   food_item,
   {_ITEM_SELECT},
-  ingredients, 'best_1' AS model_name, det_idx, source_path, catalog_hit
+  ingredients, '{model}' AS model_name, det_idx, source_path, catalog_hit
 FROM joined
 """
 
+
+#: estimate_nutrition's rows for best_1 (and flatten_items' 15 leading columns).
+ITEMS_FROM_LOG_SQL = items_from_log_sql("best_1")
+
 #: calories_by_food_from_log for best_1.
 CALORIES_BY_FOOD_FROM_LOG_SQL = f"""
 WITH {_q.kept_items()},

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from platewise.plans import batch, dashboard, inspection
+from platewise.plans import batch, dashboard, inspection, photos
 from tests.conftest import assert_same_rows, tables_dir
 
 CASES = {
@@ -52,6 +52,8 @@ CASES = {
     "flatten_items": (batch.flatten_items, batch.FLATTEN_ITEMS_SQL),
     "headline_by_model": (batch.headline_by_model, batch.HEADLINE_BY_MODEL_SQL),
     "compare_models": (batch.compare_models, batch.COMPARE_MODELS_SQL),
+    "scan_photos": (photos.scan_photos, photos.SCAN_PHOTOS_SQL),
+    "analyze_photos": (photos.analyze_photos, photos.ANALYZE_PHOTOS_SQL),
 }
 
 
