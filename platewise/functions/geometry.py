@@ -28,26 +28,19 @@ def snap_polygon(polygon) -> Column:
         v["x"].cast("bigint").alias("x"), v["y"].cast("bigint").alias("y")))
 
 
-def polygon_area(polygon) -> Column:
-    """Shoelace area, in px², of the outline after snapping to whole pixels.
+def polygon_area(polygon: str = "polygon") -> Column:
+    """Shoelace area, in px², of the outline (a column name) after snapping to whole pixels.
 
     The ring closes itself and the direction is ignored; fewer than three
     vertices or a null outline give 0.0.  Works on the raw float outline (the
     truncation is done inline) or on an already snapped one.
     """
-    p = _col(polygon)
-    n = F.size(p)
-
-    def term(acc, i):
-        j = (i + F.lit(1)) % n
-        vi, vj = F.get(p, i), F.get(p, j)
-        xi, yi = vi["x"].cast("bigint"), vi["y"].cast("bigint")
-        xj, yj = vj["x"].cast("bigint"), vj["y"].cast("bigint")
-        return acc + (xi * yj - xj * yi)
-
-    twice = F.aggregate(F.sequence(F.lit(0), n - F.lit(1)), F.lit(0).cast("bigint"), term)
-    return (F.when(p.isNull() | (n < F.lit(3)), F.lit(0.0))
-            .otherwise(F.abs(twice) / F.lit(2.0)))
+    p = "`" + polygon.replace("`", "``") + "`"
+    nxt = f"{p}[(i + 1) % size({p})]"
+    term = (f"CAST({p}[i].x AS BIGINT) * CAST({nxt}.y AS BIGINT)"
+            f" - CAST({nxt}.x AS BIGINT) * CAST({p}[i].y AS BIGINT)")
+    return F.expr(f"CASE WHEN {p} IS NULL OR size({p}) < 3 THEN 0D ELSE "
+                  f"abs(aggregate(sequence(0, size({p}) - 1), 0L, (acc, i) -> acc + ({term}))) / 2D END")
 
 
 def calibrate_area(area_px, plate_cm, plate_px: float = PLATE_PIXELS) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from platewise.functions.geometry import PLATE_PIXELS, PORTION_HEIGHT_CM, calibrate_area, estimate_volume
-from platewise.functions.rounding import round1
 from platewise.schemas import NUTRIENT_SOURCES
 
 #: Plate diameter assumed when the log gives none.
@@ -53,12 +52,3 @@ def scale_nutrients(weight_g, values: dict[str, Column] | None = None) -> dict[s
     ratio = _col(weight_g) / F.lit(100.0)
     values = values or {}
     return {out: ratio * values.get(src, F.col(src)) for out, src in NUTRIENT_SOURCES.items()}
-
-
-def item_measures(weight_g, nutrition_density="nutrition_density", values=None) -> dict[str, Column]:
-    """All nine item measures rounded to one decimal (see ``round1``)."""
-    out = {"estimated_weight_g": round1(weight_g)}
-    for name, expr in scale_nutrients(weight_g, values).items():
-        out[name] = round1(expr)
-    out["nutrition_density"] = round1(nutrition_density)
-    return out

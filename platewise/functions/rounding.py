@@ -10,92 +10,124 @@ multiples of 0.25, the only doubles exactly halfway) to the even digit.
 Fast2Sum step (Dekker, 1971): ``8x`` and ``2x`` are exact, ``s = 8x + 2x`` and
 ``e = 2x - (s - 8x)``.  The fraction ``s - floor(s)`` then decides, with ``e``
 breaking apparent ties.
+
+The expressions are written as SQL text over column names, so building them
+costs one call into the JVM each, whatever their size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Above 2**49 the spacing of doubles is at least 1/8, so the double nearest
+# From 2**49 up the spacing of doubles is at least 1/8, so the double nearest
 # to the rounded tenth is the value itself.
-_EXACT_LIMIT = float(2 ** 49)
+EXACT_LIMIT_SQL = "562949953421312D"
+
 
+def _name(c) -> str:
+    if not isinstance(c, str):
+        raise TypeError("pass a column name; use with_rounded for computed values")
+    return "`" + c.replace("`", "``") + "`"
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
+def _special_sql(x: str) -> str:
+    return f"(isnan({x}) OR abs({x}) >= {EXACT_LIMIT_SQL})"
 
-def _special(x: Column) -> Column:
-    return F.isnan(x) | (F.abs(x) >= F.lit(_EXACT_LIMIT))
 
+def _tenths_sql(x: str, s: str | None = None) -> str:
+    """Whole tenths of finite, moderate ``x``; ``s`` names a column holding 8x + 2x."""
+    s = s or f"({x} * 8D + {x} * 2D)"
+    e = f"({x} * 2D - ({s} - {x} * 8D))"
+    f = f"floor({s})"
+    return (f"CASE WHEN {s} - {f} > 0.5D THEN {f} + 1 WHEN {s} - {f} < 0.5D THEN {f} "
+            f"WHEN {e} > 0D THEN {f} + 1 WHEN {e} < 0D THEN {f} ELSE {f} + pmod({f}, 2) END")
 
-def _tenths_unchecked(x: Column) -> Column:
-    x8 = x * F.lit(8.0)
-    x2 = x * F.lit(2.0)
-    s = x8 + x2
-    e = x2 - (s - x8)
-    f = F.floor(s)
-    frac = s - f
-    return (F.when(frac > F.lit(0.5), f + F.lit(1))
-            .when(frac < F.lit(0.5), f)
-            .when(e > F.lit(0.0), f + F.lit(1))
-            .when(e < F.lit(0.0), f)
-            .otherwise(f + F.pmod(f, F.lit(2))))
 
+def _round1_sql(x: str, t: str) -> str:
+    """Rounded double from ``x`` and its tenths ``t`` (zero keeps the sign of ``x``)."""
+    return (f"CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) WHEN {_special_sql(x)} THEN {x} "
+            f"WHEN {t} = 0 THEN {x} * 0D ELSE {t} / 10D END")
 
-def tenths(c) -> Column:
-    """``x`` rounded to one decimal, as a whole number of tenths (bigint).
+
+def tenths(c: str) -> Column:
+    """Column ``c`` rounded to one decimal, as a whole number of tenths (bigint).
 
     Null for null, NaN, infinite or very large (|x| >= 2**49) input.
     """
-    x = _col(c)
-    return F.when(x.isNull() | _special(x), F.lit(None).cast("bigint")).otherwise(_tenths_unchecked(x))
+    x = _name(c)
+    return F.expr(f"CASE WHEN {x} IS NULL OR {_special_sql(x)} THEN CAST(NULL AS BIGINT) "
+                  f"ELSE {_tenths_sql(x)} END")
 
 
-def round1(c) -> Column:
-    """``x`` rounded to one decimal exactly as Python's ``round(x, 1)``.
+def round1(c: str) -> Column:
+    """Column ``c`` rounded to one decimal exactly as Python's ``round(x, 1)``.
 
     The result is the double nearest the rounded decimal; the sign of zero is
     kept (-0.04 gives -0.0), NaN and infinities pass through.
     """
-    x = _col(c)
-    n = _tenths_unchecked(x)
-    return (F.when(x.isNull(), F.lit(None).cast("double"))
-            .when(_special(x), x)
-            .when(n == F.lit(0), x * F.lit(0.0))
-            .otherwise(n / F.lit(10.0)))
+    x = _name(c)
+    return F.expr(_round1_sql(x, f"({_tenths_sql(x)})"))
 
 
-def exact_sum1(c) -> Column:
-    """Aggregate: exact sum of the one-decimal roundings of ``c``.
+def exact_sum1(c: str) -> Column:
+    """Aggregate: exact sum of the one-decimal roundings of column ``c``.
 
     Values are summed as whole tenths in 64-bit integers, so the total is the
     double nearest the exact decimal sum whatever the row order or
     partitioning.  Nulls are skipped and an empty input gives 0.0.  If a NaN,
-    infinite or huge value is present the plain double sum is returned.
+    infinite or huge value is present the plain double sum of the roundings
+    is returned instead.
     """
-    x = _col(c)
-    has_special = F.max(F.when(_special(x), F.lit(1)).otherwise(F.lit(0)))
-    return (F.when(has_special == F.lit(1), F.sum(round1(x)))
-            .otherwise(F.coalesce(F.sum(tenths(x)), F.lit(0)) / F.lit(10.0)))
+    x = _name(c)
+    t = f"(CASE WHEN {x} IS NULL OR {_special_sql(x)} THEN CAST(NULL AS BIGINT) ELSE {_tenths_sql(x)} END)"
+    return F.expr(f"CASE WHEN max(CASE WHEN {_special_sql(x)} THEN 1 ELSE 0 END) = 1 "
+                  f"THEN sum({_round1_sql(x, f'({_tenths_sql(x)})')}) "
+                  f"ELSE coalesce(sum({t}), 0) / 10D END")
 
 
-def exact_sum_tenths(n) -> Column:
+def exact_sum_tenths(c: str) -> Column:
     """Aggregate over a tenths column (see ``tenths``): total as a double."""
-    return F.coalesce(F.sum(_col(n)), F.lit(0)) / F.lit(10.0)
+    return F.expr(f"coalesce(sum({_name(c)}), 0) / 10D")
 
 
-def exact_mean(c) -> Column:
+def exact_mean(c: str) -> Column:
     """Aggregate: mean of the non-null values, independent of row order.
 
     The values are summed as decimals (exact for the decimal text of each
     double), so the result does not depend on partitioning.  Null when there
-    is no value.
+    is no value; NaN when a NaN is present.
+    """
+    x = _name(c)
+    ok = f"({x} IS NOT NULL AND NOT isnan({x}))"
+    return F.expr(f"CASE WHEN max(CASE WHEN isnan({x}) THEN 1 ELSE 0 END) = 1 THEN CAST('NaN' AS DOUBLE) "
+                  f"ELSE CAST(sum(CASE WHEN {ok} THEN CAST({x} AS DECIMAL(38,18)) END) "
+                  f"/ count(CASE WHEN {ok} THEN 1 END) AS DOUBLE) END")
+
+
+def with_rounded(df: DataFrame, exprs: dict, tenths_suffix: str | None = None) -> DataFrame:
+    """Add one-decimal roundings of ``exprs`` (name -> Column) to ``df``.
+
+    The value, ``10 x`` and the rounding are computed in successive
+    projections over plain columns, so a large input expression (a weight
+    formula, say) is evaluated once per row and the generated code stays small
+    even under operators that do not generate code, such as collecting
+    aggregates.  With ``tenths_suffix`` each value is also added as whole
+    tenths under ``<name><suffix>``.
     """
-    x = _col(c)
-    ok = x.isNotNull() & ~F.isnan(x)
-    total = F.sum(F.when(ok, x.cast("decimal(38,18)")))
-    has_nan = F.max(F.when(F.isnan(x), F.lit(1)).otherwise(F.lit(0)))
-    mean = (total / F.count(F.when(ok, F.lit(1)))).cast("double")
-    return F.when(has_nan == F.lit(1), F.lit(float("nan"))).otherwise(mean)
+    names = list(exprs)
+    xs = {n: f"__x_{n}" for n in names}
+    staged = df.withColumns({xs[n]: exprs[n].cast("double") for n in names})
+    staged = staged.select("*", *[F.expr(f"{_name(xs[n])} * 8D + {_name(xs[n])} * 2D AS `__s_{n}`")
+                                  for n in names])
+    staged = staged.select("*", *[
+        F.expr(f"CASE WHEN {_name(xs[n])} IS NULL OR {_special_sql(_name(xs[n]))} THEN CAST(NULL AS BIGINT) "
+               f"ELSE {_tenths_sql(_name(xs[n]), _name('__s_' + n))} END AS `__t_{n}`")
+        for n in names])
+    final = {}
+    for n in names:
+        final[n] = F.expr(_round1_sql(_name(xs[n]), _name(f"__t_{n}")))
+        if tenths_suffix:
+            final[f"{n}{tenths_suffix}"] = F.col(f"__t_{n}")
+    staged = staged.withColumns(final)
+    return staged.drop(*xs.values(), *[f"__s_{n}" for n in names], *[f"__t_{n}" for n in names])

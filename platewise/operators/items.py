@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise import schemas
-from platewise.functions.nutrition import DEFAULT_PLATE_CM, default_plate, item_measures, portion_weight
-from platewise.functions.rounding import round1, tenths
+from platewise.functions.nutrition import DEFAULT_PLATE_CM, default_plate, portion_weight
+from platewise.functions.rounding import round1, with_rounded
 from platewise.functions.text import annotated_path
 from platewise.operators.detections import explode_sets
 from platewise.operators.skew import hot_key_join
@@ -29,10 +29,19 @@ def with_plate(meal_log: DataFrame, default: float = DEFAULT_PLATE_CM) -> DataFr
     return meal_log.withColumn("plate_cm", default_plate("plate_diameter_cm", default))
 
 
-def _measures(area_col: str = "area_px", plate_col: str = "plate_cm") -> dict:
-    weight = portion_weight(F.col(area_col), F.col(plate_col), F.col("density"))
-    values = {src: F.col(src) for src in NUTRIENT_SOURCES.values()}
-    return item_measures(weight, F.col("nutrition_density"), values)
+def add_item_measures(df: DataFrame, plate_col: str = "plate_cm", tenths_suffix: str | None = None) -> DataFrame:
+    """Add the nine rounded item measures from area_px, the plate and catalog values.
+
+    ``df`` needs area_px, the plate column, density, the seven per-100 g
+    values and nutrition_density (which is replaced by its rounding).
+    """
+    weighted = df.withColumn("__weight", portion_weight(F.col("area_px"), F.col(plate_col), F.col("density")))
+    weight = F.col("__weight")
+    raw = {"estimated_weight_g": weight}
+    for out, src in NUTRIENT_SOURCES.items():
+        raw[out] = (weight / F.lit(100.0)) * F.col(src)
+    raw["nutrition_density"] = F.col("nutrition_density")
+    return with_rounded(weighted, raw, tenths_suffix).drop("__weight")
 
 
 def attach_detections(meal_log: DataFrame, detections: DataFrame, skew: dict | None = None) -> DataFrame:
@@ -59,13 +68,12 @@ def items_for_log(meal_log: DataFrame, photo_sets: DataFrame, nutrition: DataFra
     """
     log = with_plate(meal_log.select(*LOG_COLUMNS), default_plate_cm).drop("plate_diameter_cm")
     joined = hot_key_join(log, photo_sets, "image_path", "dets", **(skew or {}))
-    rows = explode_sets(joined, nutrition)
-    m = _measures()
+    rows = add_item_measures(explode_sets(joined, nutrition))
     return rows.select(
         "image_id", "user_id", "timestamp",
         annotated_path("image_path").alias("image_path"),
         "food_item",
-        *[m[c].alias(c) for c in ITEM_MEASURES],
+        *ITEM_MEASURES,
         "ingredients", "model_name", "det_idx",
         F.col("image_path").alias("source_path"),
         "catalog_hit",
@@ -89,29 +97,20 @@ def plate_counts(meal_log: DataFrame, default_plate_cm: float = DEFAULT_PLATE_CM
 
 
 def items_by_plate(counts: DataFrame, items_per_photo: DataFrame) -> DataFrame:
-    """Per (photo, plate, detection): item measures in tenths, with log_rows.
+    """Per (photo, plate, detection): the item measures, also in whole tenths, with log_rows.
 
-    Joins ``plate_counts`` with ``photo_items``; each measure ``c`` appears as
-    ``c_tenths`` (bigint), to be multiplied by ``log_rows`` and summed exactly.
+    Joins ``plate_counts`` with ``photo_items``; each measure ``c`` also
+    appears as ``c_tenths`` (bigint), to be multiplied by ``log_rows`` and
+    summed exactly.
     """
     joined = counts.join(items_per_photo, ["image_path"], "inner")
-    m = _measures()
-    weight = portion_weight(F.col("area_px"), F.col("plate_cm"), F.col("density"))
-    return joined.select(
+    rows = add_item_measures(joined, tenths_suffix="_tenths")
+    return rows.select(
         "image_path", "plate_cm", "log_rows", "model_name", "det_idx", "food_item",
-        *[tenths(_raw(c, weight)).alias(f"{c}_tenths") for c in ITEM_MEASURES],
-        *[m[c].alias(c) for c in ITEM_MEASURES],
+        *[f"{c}_tenths" for c in ITEM_MEASURES], *ITEM_MEASURES,
     )
 
 
-def _raw(name: str, weight):
-    if name == "estimated_weight_g":
-        return weight
-    if name == "nutrition_density":
-        return F.col("nutrition_density")
-    return (weight / F.lit(100.0)) * F.col(NUTRIENT_SOURCES[name])
-
-
 def items_to_json(counts: DataFrame, items_per_photo: DataFrame) -> DataFrame:
     """Each (photo, plate) with its items serialised as a JSON array.
 
@@ -119,12 +118,11 @@ def items_to_json(counts: DataFrame, items_per_photo: DataFrame) -> DataFrame:
     annotated_path, in det_idx order; a photo without items gives '[]'.
     """
     keys = counts.select("image_path", "plate_cm").distinct()
-    joined = keys.join(items_per_photo, ["image_path"], "left")
-    m = _measures()
+    joined = add_item_measures(keys.join(items_per_photo, ["image_path"], "left"))
     item = F.struct(
         F.col("det_idx").alias("_order"),
         F.col("food_item"),
-        *[m[c].alias(c) for c in ITEM_MEASURES],
+        *[F.col(c) for c in ITEM_MEASURES],
         F.col("ingredients"),
         annotated_path("image_path").alias("annotated_path"),
     )

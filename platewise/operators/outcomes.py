@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.nutrition import DEFAULT_PLATE_CM, portion_weight
-from platewise.functions.rounding import tenths
+from platewise.functions.rounding import with_rounded
 from platewise.functions.text import annotated_path
 from platewise.operators.detections import DEFAULT_MODEL, DEFAULT_THRESHOLD, for_models, kept_detections
 
@@ -45,14 +45,15 @@ def detection_stats(detections: DataFrame, nutrition: DataFrame,
     """
     kept = kept_detections(detections, model, threshold)
     classes = nutrition.select("model_name", "class_id", "density", "cal_100g").withColumn("_known", F.lit(True))
-    joined = kept.join(classes, ["model_name", "class_id"], "left")
+    joined = kept.join(F.broadcast(classes), ["model_name", "class_id"], "left")
     weight = portion_weight(F.col("area_px"), F.lit(float(plate_cm)), F.col("density"))
+    joined = with_rounded(joined, {"_cal": (weight / F.lit(100.0)) * F.col("cal_100g")}, "_tenths")
     unknown = F.col("_known").isNull()
     return (joined.groupBy("image_path", "model_name")
             .agg(F.count(F.lit(1)).alias("n_kept"),
                  F.count(F.when(unknown, 1)).alias("n_unknown"),
                  F.array_sort(F.collect_set(F.when(unknown, F.col("class_id")))).alias("unknown_ids"),
-                 F.sum(tenths((weight / F.lit(100.0)) * F.col("cal_100g"))).alias("cal_tenths")))
+                 F.sum("_cal_tenths").alias("cal_tenths")))
 
 
 def _status(has_run, run_status, n_kept, n_unknown):

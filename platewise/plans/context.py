@@ -47,11 +47,11 @@ class Tables:
 
     @cached_property
     def class_names(self) -> DataFrame:
-        return load_class_names(self.read("class_names"))
+        return load_class_names(self.read("class_names"), checked_as=f"{self.dir}/class_names.parquet")
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return load_catalog(self.read("food_catalog"))
+        return load_catalog(self.read("food_catalog"), checked_as=f"{self.dir}/food_catalog.parquet")
 
     @cached_property
     def nutrition(self) -> DataFrame:

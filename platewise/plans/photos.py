@@ -7,12 +7,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.functions.nutrition import DEFAULT_PLATE_CM, item_measures, portion_weight
+from platewise.functions.nutrition import DEFAULT_PLATE_CM
+from platewise.operators.items import add_item_measures
 from platewise.functions.text import annotated_path
 from platewise.operators.detections import DEFAULT_MODEL, DEFAULT_THRESHOLD, explode_sets
 from platewise.plans import sql_text as _q
 from platewise.plans.context import Tables
-from platewise.schemas import ITEM_MEASURES, MEAL_LOG, NUTRIENT_SOURCES
+from platewise.schemas import ITEM_MEASURES, MEAL_LOG
 from platewise.session import work_dir
 from platewise.sources import meal_log as log_io
 from platewise.sources import photos as photo_io
@@ -40,14 +41,12 @@ def analyze_photos(spark: SparkSession, tables_dir: str, folder: str = DEFAULT_F
     t = Tables(spark, tables_dir)
     photos = photo_io.scan_photos(t.photo_files, folder).select(F.col("path").alias("image_path"))
     joined = photos.join(t.photo_sets(model, threshold), ["image_path"], "inner")
-    rows = explode_sets(joined, t.nutrition)
-    weight = portion_weight(F.col("area_px"), F.lit(float(plate)), F.col("density"))
-    m = item_measures(weight, F.col("nutrition_density"), {s: F.col(s) for s in NUTRIENT_SOURCES.values()})
+    rows = add_item_measures(explode_sets(joined, t.nutrition).withColumn("plate_cm", F.lit(float(plate))))
     return rows.select(
         F.col("image_path").alias("source_path"),
         annotated_path("image_path").alias("image_path"),
         "det_idx", "food_item",
-        *[m[c].alias(c) for c in ITEM_MEASURES],
+        *ITEM_MEASURES,
         "ingredients", "catalog_hit",
     )
 

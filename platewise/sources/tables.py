@@ -30,6 +30,10 @@ SCHEMAS = {
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+# Row counts of dimensions already checked in this process, by (application, path).
+_CHECKED: dict[tuple[str, str], int] = {}
+
+
 class CatalogError(ValueError):
     """The food catalog or the class names break a rule the jobs rely on."""
 
@@ -49,13 +53,22 @@ def check_bounded(name: str, n_rows: int, max_rows: int = MAX_BROADCAST_ROWS) ->
         raise CatalogError(f"{name} has {n_rows} rows, more than the {max_rows} a dimension may hold")
 
 
-def load_catalog(catalog: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def load_catalog(catalog: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, checked_as: str | None = None) -> DataFrame:
     """Check and normalise the food catalog.
 
     Raises ``CatalogError`` if a food_key is null or repeats, if there is not
     exactly one ``default`` row, or if a density is missing.  Missing
-    nutrients become 0.0 and a missing ingredient list becomes empty.
+    nutrients become 0.0 and a missing ingredient list becomes empty.  With
+    ``checked_as`` (the table's path) the check runs once per application.
     """
+    out = catalog.select(
+        "food_key", "density",
+        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in schemas.CATALOG_MEASURES],
+        F.coalesce(F.col("ingredients"), F.array().cast(T.ArrayType(T.StringType()))).alias("ingredients"),
+    )
+    key = (catalog.sparkSession.sparkContext.applicationId, checked_as) if checked_as else None
+    if key in _CHECKED:
+        return out
     stats = catalog.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("food_key").alias("n_keys"),
@@ -71,22 +84,23 @@ def load_catalog(catalog: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
         raise CatalogError(f"catalog needs exactly one 'default' row, found {stats['n_default']}")
     if stats["null_density"]:
         raise CatalogError(f"{stats['null_density']} catalog rows have no density")
-    out = catalog.select(
-        "food_key", "density",
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in schemas.CATALOG_MEASURES],
-        F.coalesce(F.col("ingredients"), F.array().cast(T.ArrayType(T.StringType()))).alias("ingredients"),
-    )
     check_bounded("food_catalog", stats["n"], max_rows)
+    if key:
+        _CHECKED[key] = stats["n"]
     return out
 
 
-def load_class_names(class_names: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def load_class_names(class_names: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                     checked_as: str | None = None) -> DataFrame:
     """Check the class names: one food name per (model_name, class_id).
 
     Repeated rows are collapsed; two different names for one id raise
-    ``CatalogError``.
+    ``CatalogError``.  With ``checked_as`` the check runs once per application.
     """
     distinct = class_names.select("model_name", "class_id", "food_item").distinct()
+    key = (class_names.sparkSession.sparkContext.applicationId, checked_as) if checked_as else None
+    if key in _CHECKED:
+        return distinct
     stats = distinct.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("model_name", "class_id").alias("n_keys"),
@@ -97,6 +111,8 @@ def load_class_names(class_names: DataFrame, max_rows: int = MAX_BROADCAST_ROWS)
     if stats["n_keys"] != stats["n"]:
         raise CatalogError("a (model_name, class_id) has more than one food name")
     check_bounded("class_names", stats["n"], max_rows)
+    if key:
+        _CHECKED[key] = stats["n"]
     return distinct
 
 
