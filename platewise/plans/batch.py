@@ -326,3 +326,24 @@ SELECT image_path, model_name, status, CASE WHEN status = 'ok' THEN n_kept ELSE
        CASE WHEN status = 'ok' THEN CAST(cal AS DOUBLE) / 10.0 ELSE 0.0 END AS total_calories
 FROM j
 """
+
+
+def nutrient_totals_from_log(spark: SparkSession, tables_dir: str, model: str = DEFAULT_MODEL,
+                             threshold: float = DEFAULT_THRESHOLD, skew: dict | None = None) -> DataFrame:
+    """Meal count and the six exact nutrient totals of the whole log, without an item table."""
+    t = Tables(spark, tables_dir)
+    return rollups.nutrient_totals_from_log(t.meal_log, t.photo_items(model, threshold), skew)
+
+
+#: nutrient_totals_from_log for best_1.
+NUTRIENT_TOTALS_FROM_LOG_SQL = f"""
+WITH items AS ({ITEMS_FROM_LOG_SQL})
+SELECT count(DISTINCT image_id) AS meal_count,
+       coalesce(CAST(sum({_q.tenths('calories')}) AS DOUBLE) / 10.0, 0.0) AS total_calories,
+       coalesce(CAST(sum({_q.tenths('protein_g')}) AS DOUBLE) / 10.0, 0.0) AS total_protein_g,
+       coalesce(CAST(sum({_q.tenths('fat_g')}) AS DOUBLE) / 10.0, 0.0) AS total_fat_g,
+       coalesce(CAST(sum({_q.tenths('sugars_g')}) AS DOUBLE) / 10.0, 0.0) AS total_sugars_g,
+       coalesce(CAST(sum({_q.tenths('cholesterol_mg')}) AS DOUBLE) / 10.0, 0.0) AS total_cholesterol_mg,
+       coalesce(CAST(sum({_q.tenths('dietary_fiber_g')}) AS DOUBLE) / 10.0, 0.0) AS total_fiber_g
+FROM items
+"""

@@ -10,6 +10,7 @@ from tests.conftest import assert_same_rows, tables_dir
 CASES = {
     "calories_by_food_from_log": (batch.calories_by_food_from_log, batch.CALORIES_BY_FOOD_FROM_LOG_SQL),
     "items_from_log": (batch.build_items, batch.ITEMS_FROM_LOG_SQL),
+    "nutrient_totals_from_log": (batch.nutrient_totals_from_log, batch.NUTRIENT_TOTALS_FROM_LOG_SQL),
     "meal_count": (dashboard.meal_count, dashboard.MEAL_COUNT_SQL),
     "nutrient_totals": (dashboard.nutrient_totals, dashboard.NUTRIENT_TOTALS_SQL),
     "avg_nutrition_density": (dashboard.avg_nutrition_density, dashboard.AVG_NUTRITION_DENSITY_SQL),
