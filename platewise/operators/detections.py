@@ -183,7 +183,7 @@ def unknown_class_ids(detections: DataFrame, class_names: DataFrame,
     """
     kept = kept_detections(detections, model, threshold).drop("area_px")
     marked = class_names.select("model_name", "class_id").withColumn("_known", F.lit(True))
-    flagged = kept.join(marked, ["model_name", "class_id"], "left")
+    flagged = kept.join(F.broadcast(marked), ["model_name", "class_id"], "left")
     unknown = F.col("_known").isNull()
     return (flagged.groupBy("image_path")
             .agg(F.count(F.lit(1)).alias("n_kept"),
@@ -210,7 +210,7 @@ def validate_detections(detections: DataFrame, class_names: DataFrame) -> DataFr
                     F.first("_n_vertices").alias("_n_vertices"),
                     F.count(F.lit(1)).alias("n_copies")))
     marked = class_names.select("model_name", "class_id").withColumn("_known", F.lit(True))
-    flagged = counted.join(marked, ["model_name", "class_id"], "left")
+    flagged = counted.join(F.broadcast(marked), ["model_name", "class_id"], "left")
     conf = F.col("confidence")
     problem = (F.when(F.col("_null_polygon"), F.lit("null_polygon"))
                .when(F.col("_n_vertices") < 3, F.lit("short_polygon"))
@@ -229,7 +229,7 @@ def annotation_overlay(detections: DataFrame, class_names: DataFrame,
     """
     rows = distinct_detections(filter_confidence(for_models(detections, model), threshold))
     names = class_names.select("model_name", "class_id", "food_item")
-    joined = rows.join(names, ["model_name", "class_id"], "left")
+    joined = rows.join(F.broadcast(names), ["model_name", "class_id"], "left")
     box = bounding_box("polygon")
     return joined.select(
         "image_path", "det_idx", annotated_path("image_path").alias("annotated_path"),

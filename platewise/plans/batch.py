@@ -347,3 +347,31 @@ SELECT count(DISTINCT image_id) AS meal_count,
        coalesce(CAST(sum({_q.tenths('dietary_fiber_g')}) AS DOUBLE) / 10.0, 0.0) AS total_fiber_g
 FROM items
 """
+
+
+def estimate_nutrition_with_model(spark: SparkSession, tables_dir: str, model_factory, model: str = DEFAULT_MODEL,
+                                  threshold: float = DEFAULT_THRESHOLD, detections_out: str | None = None,
+                                  num_partitions: int | None = None, skew: dict | None = None) -> DataFrame:
+    """Meal log -> item rows, running a segmentation model on the logged photos.
+
+    Each distinct logged photo is segmented once; the detections and runs are
+    stored (under ``detections_out``, by default a fresh folder under the
+    checkpoint root) before anything else reads them, so inference never runs
+    twice for one photo even though the item plan uses the detections in
+    more than one branch.  The item rows follow the stored-detections path.
+    """
+    from platewise.operators.detections import photo_detection_sets
+    from platewise.operators.inference import detection_rows, run_rows, segment_photos
+    from platewise.session import work_dir
+
+    t = Tables(spark, tables_dir)
+    target = detections_out or work_dir(spark, "segmented")
+    segmented = segment_photos(t.meal_log.select("image_path"), model_factory, model,
+                               num_partitions=num_partitions)
+    segmented.write.mode("overwrite").parquet(f"{target}/segmented")
+    stored = spark.read.parquet(f"{target}/segmented")
+    run_rows(stored).write.mode("overwrite").parquet(f"{target}/photo_runs")
+    detection_rows(stored).write.mode("overwrite").parquet(f"{target}/detections")
+    dets = spark.read.parquet(f"{target}/detections")
+    sets = photo_detection_sets(dets, t.nutrition, model, threshold)
+    return item_ops.items_for_log(t.meal_log, sets, t.nutrition, skew)

@@ -64,7 +64,8 @@ def new_log_rows(listing: DataFrame, meal_log: DataFrame, folder: str, user_id:
                  plate_cm: float) -> DataFrame:
     """Log rows for the folder's photos whose path the log does not hold yet."""
     candidates = scan_photos(listing, folder)
-    known = meal_log.select(F.col("image_path").alias("path")).where(F.col("path").isNotNull())
+    # The log repeats popular paths many times; de-duplicate (partially, per task) before the join.
+    known = meal_log.select(F.col("image_path").alias("path")).where(F.col("path").isNotNull()).distinct()
     fresh = candidates.join(known, ["path"], "left_anti")
     ts = F.date_trunc("second", F.col("modification_time")).cast("timestamp_ntz")
     return fresh.select(

@@ -131,3 +131,24 @@ def test_model_that_cannot_load_fails_the_job(spark, photo_dir):
     photos = spark.createDataFrame([(os.path.join(photo_dir, "two.png"),)], "image_path string")
     with pytest.raises(Exception):
         segment_photos(photos, broken_factory).collect()
+
+
+def test_items_from_model_output(spark, photo_dir):
+    import datetime as dt
+
+    from platewise.plans import batch
+    from tests.builders import write_tables
+
+    two = os.path.join(photo_dir, "two.png")
+    folder = write_tables(
+        spark,
+        meal_log=[("M1", "U", dt.datetime(2026, 3, 1), two, 26.0), ("M2", "U", dt.datetime(2026, 3, 1), two, None),
+                  ("M3", "U", dt.datetime(2026, 3, 1), os.path.join(photo_dir, "gone.png"), 26.0)],
+        class_names=[("best_1", 1, "rice"), ("best_1", 2, "egg")],
+    )
+    rows = batch.estimate_nutrition_with_model(spark, folder, colour_segmenter).collect()
+    assert sorted((r["image_id"], r["food_item"]) for r in rows) == [
+        ("M1", "egg"), ("M1", "rice"), ("M2", "egg"), ("M2", "rice")]
+    rice = [r for r in rows if r["food_item"] == "rice"][0]
+    # 50 px² at a 26 cm plate: 50 * 0.052² * 2 * 0.85 g.
+    assert rice["estimated_weight_g"] == round(50 * 0.052 * 0.052 * 2 * 0.85, 1)
