@@ -44,14 +44,17 @@ def build_session(master: str = "local[*]", app_name: str = "platewise",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at storage every executor can reach.
-    When it is unset (a bare local session), a fresh local folder is made and
-    registered as the session's checkpoint folder, so that later calls agree.
+    On a cluster this setting points at storage every executor can reach,
+    and it must be set there.  Only for a local-mode session without the
+    setting is a fresh local folder made and registered as the session's
+    checkpoint folder, so that later calls agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="platewise-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

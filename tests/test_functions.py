@@ -6,7 +6,6 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from platewise.functions.geometry import polygon_area, snap_polygon
 from platewise.functions.nutrition import default_plate

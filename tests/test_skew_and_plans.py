@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from platewise.operators.skew import frequent_keys, hot_key_join
 from platewise.plans import batch, dashboard
