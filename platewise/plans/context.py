@@ -11,6 +11,10 @@ from platewise.operators.detections import DEFAULT_THRESHOLD, photo_detection_se
 from platewise.sources.tables import load_catalog, load_class_names, read_table
 
 
+# Cached class-nutrition tables, by (application, folder).
+_NUTRITION: dict[tuple[str, str], DataFrame] = {}
+
+
 class Tables:
     """The tables of ``tables_dir``; dimensions are validated on first use."""
 
@@ -55,8 +59,15 @@ class Tables:
 
     @cached_property
     def nutrition(self) -> DataFrame:
-        """Per (model, class): food name and catalog values (small, broadcast)."""
-        return class_nutrition(self.class_names, self.catalog)
+        """Per (model, class): food name and catalog values (small, broadcast).
+
+        The table is tiny and used by several joins of one job, so it is kept
+        in executor memory once per application and folder.
+        """
+        key = (self.spark.sparkContext.applicationId, self.dir)
+        if key not in _NUTRITION:
+            _NUTRITION[key] = class_nutrition(self.class_names, self.catalog).cache()
+        return _NUTRITION[key]
 
     def photo_items(self, model, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """One row per kept detection of usable photos, with catalog values."""
