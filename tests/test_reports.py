@@ -27,3 +27,23 @@ def test_approx_meal_count_is_close(spark):
         exact = dashboard.meal_count(spark, d).first()[0]
         estimate = dashboard.approx_meal_count(spark, d).first()[0]
         assert abs(estimate - exact) <= 0.05 * exact
+
+
+def test_isolate_failures_status_and_error_text(spark):
+    from platewise.plans import inspection
+    from tests.conftest import duck
+
+    for folder in ("sf0.001", "odd"):
+        d = tables_dir(folder)
+        got = {r["image_path"]: (r["status"], r["error"]) for r in inspection.isolate_failures(spark, d).collect()}
+        want = dict(duck(d).execute(
+            "SELECT image_path, status FROM (" + inspection.PHOTO_OUTCOMES_SQL + ")").fetchall())
+        assert {k: v[0] for k, v in got.items()} == want
+        assert all((status == "error") == (error is not None and error != "") for status, error in got.values())
+        failed = dict(duck(d).execute(
+            "SELECT image_path, any_value(error) FROM photo_runs WHERE model_name = 'best_1' AND status = 'error' "
+            "GROUP BY image_path").fetchall())
+        logged = set(got)
+        for path, text in failed.items():
+            if path in logged and text is not None:
+                assert got[path] == ("error", text)
