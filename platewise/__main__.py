@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import reports
@@ -52,7 +53,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = build_session(args.master)
+    existing = SparkSession.getActiveSession()
+    spark = existing or build_session(args.master)
     if args.command == "estimate":
         rows = batch.estimate_nutrition(spark, args.tables, model=args.model, store=args.store,
                                         mode="append" if args.append else "replace")
@@ -67,7 +69,8 @@ def main(argv: list[str] | None = None) -> int:
         reports.format_metrics(reports.dashboard_headline(items)).show(truncate=False, vertical=True)
     elif args.command == "clear":
         print("cleared" if item_store.clear_items(spark, args.store) else "no item table at that location")
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
