@@ -62,4 +62,4 @@ def one_decimal_text(c, grouping: bool = True) -> Column:
     x = _col(c)
     if grouping:
         return F.format_number(x, 1)
-    return F.format_string("%.1f", x)
+    return F.when(x.isNotNull(), F.format_string("%.1f", x))

@@ -47,3 +47,15 @@ def test_isolate_failures_status_and_error_text(spark):
         for path, text in failed.items():
             if path in logged and text is not None:
                 assert got[path] == ("error", text)
+
+
+def test_mean_text_is_null_without_values(spark):
+    from platewise.operators import reports
+
+    empty = spark.createDataFrame([("IMG_1", 1.0, None)], "image_id string, calories double, "
+                                  "nutrition_density double")
+    for c in ("protein_g", "fat_g", "sugars_g", "cholesterol_mg", "dietary_fiber_g"):
+        empty = empty.withColumn(c, empty["calories"])
+    row = reports.format_metrics(reports.dashboard_headline(empty)).first()
+    assert row["avg_nutrition_density_text"] is None
+    assert row["total_calories_text"] == "1.0" and row["meal_count_text"] == "1"
