@@ -41,8 +41,9 @@ class Photo:
         """The photo's bytes, read from ``path`` when no content was supplied."""
         if self.content is not None:
             return self.content
+        local = self.path[len("file:"):] if self.path.startswith("file:") else self.path
         try:
-            with open(self.path, "rb") as handle:
+            with open(local, "rb") as handle:
                 return handle.read()
         except FileNotFoundError as err:
             raise FileNotFoundError(f"file not found: {self.path}") from err

@@ -51,6 +51,36 @@ def analyze_photos(spark: SparkSession, tables_dir: str, folder: str = DEFAULT_F
     )
 
 
+def analyze_folder_with_model(spark: SparkSession, tables_dir: str, folder: str, model_factory,
+                              plate: float = DEFAULT_PLATE_CM, model: str = DEFAULT_MODEL,
+                              threshold: float = DEFAULT_THRESHOLD, scratch: str | None = None) -> DataFrame:
+    """Instant analysis of a real folder of photos with a segmentation model.
+
+    The folder's png/jpg/jpeg files are listed (no recursion), each photo is
+    segmented once -- the model output is stored under ``scratch`` before it is
+    read, so inference never repeats -- and every photo gets its item
+    breakdown at the shared plate diameter.  Nothing is written to the log or
+    the item table.  ``tables_dir`` supplies the class names and catalog.
+    """
+    from platewise.operators.detections import photo_detection_sets
+    from platewise.operators.inference import detection_rows, segment_photos
+
+    if plate is None or (isinstance(plate, float) and math.isnan(plate)) or plate == 0:
+        plate = DEFAULT_PLATE_CM
+    t = Tables(spark, tables_dir)
+    target = scratch or work_dir(spark, "analyze-folder")
+    photos = photo_io.list_folder(spark, folder, with_content=True).select(
+        F.col("path").alias("image_path"), "content")
+    detection_rows(segment_photos(photos, model_factory, model)).write.mode("overwrite").parquet(target)
+    sets = photo_detection_sets(spark.read.parquet(target), t.nutrition, model, threshold)
+    rows = add_item_measures(explode_sets(sets, t.nutrition).withColumn("plate_cm", F.lit(float(plate))))
+    return rows.select(
+        F.col("image_path").alias("source_path"),
+        annotated_path("image_path").alias("image_path"),
+        "det_idx", "food_item", *ITEM_MEASURES, "ingredients", "catalog_hit",
+    )
+
+
 def register_photos_job(spark: SparkSession, photo_files: DataFrame, log_dir: str,
                         folder: str = DEFAULT_FOLDER, user_id: str = DEFAULT_USER,
                         plate: float = DEFAULT_PLATE_CM, staging: str | None = None) -> DataFrame:

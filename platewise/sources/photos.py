@@ -17,11 +17,13 @@ from platewise.schemas import PHOTO_FILES
 PHOTO_GLOB = "*.{[pP][nN][gG],[jJ][pP][gG],[jJ][pP][eE][gG]}"
 
 
-def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+def list_folder(spark: SparkSession, folder: str, recursive: bool = False, with_content: bool = False) -> DataFrame:
     """List the photos of a real folder (png/jpg/jpeg, any case) as a listing.
 
     Spark's file sources skip names starting with '_' or '.' and a missing
-    folder gives an empty listing.
+    folder gives an empty listing.  With ``with_content`` the photo bytes are
+    added as ``content``; they are read by the scan tasks, on any file system
+    Spark can read.
     """
     try:
         files = (spark.read.format("binaryFile")
@@ -30,10 +32,14 @@ def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> Da
                  .load(folder))
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], PHOTO_FILES)
+            empty = spark.createDataFrame([], PHOTO_FILES)
+            return empty.withColumn("content", F.lit(None).cast("binary")) if with_content else empty
         raise
-    return files.select(F.col("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
-                        F.col("length"))
+    cols = [F.col("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+            F.col("length")]
+    if with_content:
+        cols.append(F.col("content"))
+    return files.select(*cols)
 
 
 def scan_photos(listing: DataFrame, folder: str) -> DataFrame:

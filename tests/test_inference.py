@@ -152,3 +152,14 @@ def test_items_from_model_output(spark, photo_dir):
     rice = [r for r in rows if r["food_item"] == "rice"][0]
     # 50 px² at a 26 cm plate: 50 * 0.052² * 2 * 0.85 g.
     assert rice["estimated_weight_g"] == round(50 * 0.052 * 0.052 * 2 * 0.85, 1)
+
+
+def test_analyze_a_real_folder_with_the_model(spark, photo_dir):
+    from platewise.plans import photos
+    from tests.builders import write_tables
+
+    folder = write_tables(spark, class_names=[("best_1", 1, "rice"), ("best_1", 2, "egg")])
+    rows = photos.analyze_folder_with_model(spark, folder, photo_dir, colour_segmenter, plate=0.0).collect()
+    assert sorted((os.path.basename(r["source_path"]), r["food_item"], r["det_idx"]) for r in rows) == [
+        ("two.png", "egg", 1), ("two.png", "rice", 0)]
+    assert {r["image_path"] for r in rows} == {"data/annotated/annotated_two.png"}
