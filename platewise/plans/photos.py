@@ -123,3 +123,30 @@ SELECT image_path AS source_path, 'data/annotated/annotated_' || split_part(imag
        det_idx, food_item, {_MEASURES}, ingredients, catalog_hit
 FROM joined
 """
+
+
+def infer_pending_photos(spark: SparkSession, tables_dir: str, model_factory, output: str,
+                         model: str = DEFAULT_MODEL, runs: DataFrame | None = None,
+                         num_partitions: int | None = None) -> DataFrame:
+    """Segment the logged photos that have no inference run for ``model`` yet.
+
+    Runs already stored (``runs``, by default the folder's ``photo_runs``) are
+    skipped, so each photo is processed once per model.  The new runs and
+    detections are appended under ``output`` (``photo_runs`` and
+    ``detections`` sub-folders, in the layouts of those tables); the new runs
+    are returned, read back from storage.
+    """
+    from platewise.operators.inference import detection_rows, run_rows, segment_photos
+    from platewise.operators.outcomes import photos_to_infer
+
+    t = Tables(spark, tables_dir)
+    stored = t.photo_runs if runs is None else runs
+    pending = photos_to_infer(t.meal_log, stored, t.photo_files, model).select("image_path")
+    batch_dir = work_dir(spark, "inference-batch")
+    segmented = segment_photos(pending, model_factory, model, num_partitions=num_partitions)
+    segmented.write.mode("overwrite").parquet(batch_dir)
+    segmented = spark.read.parquet(batch_dir)
+    new_runs = run_rows(segmented)
+    new_runs.write.mode("append").parquet(f"{output}/photo_runs")
+    detection_rows(segmented).write.mode("append").parquet(f"{output}/detections")
+    return spark.read.parquet(batch_dir).select("image_path", "model_name", "status", "error")

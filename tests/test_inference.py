@@ -163,3 +163,28 @@ def test_analyze_a_real_folder_with_the_model(spark, photo_dir):
     assert sorted((os.path.basename(r["source_path"]), r["food_item"], r["det_idx"]) for r in rows) == [
         ("two.png", "egg", 1), ("two.png", "rice", 0)]
     assert {r["image_path"] for r in rows} == {"data/annotated/annotated_two.png"}
+
+
+def test_pending_photos_are_inferred_once(spark, photo_dir):
+    import datetime as dt
+
+    from platewise.plans import photos
+    from tests.builders import write_tables
+
+    two = os.path.join(photo_dir, "two.png")
+    plain = os.path.join(photo_dir, "plain.PNG")
+    folder = write_tables(
+        spark,
+        meal_log=[("M1", "U", dt.datetime(2026, 3, 1), two, 26.0), ("M2", "U", dt.datetime(2026, 3, 1), two, 26.0),
+                  ("M3", "U", dt.datetime(2026, 3, 1), plain, 26.0)],
+        photo_runs=[(plain, "best_1", "empty", None, dt.datetime(2026, 3, 1), 8, 8)],
+        class_names=[("best_1", 1, "rice")],
+    )
+    out = os.path.join(tempfile.mkdtemp(prefix="platewise-infer-"), "store")
+    first = photos.infer_pending_photos(spark, folder, colour_segmenter, out).collect()
+    assert [(os.path.basename(r["image_path"]), r["status"]) for r in first] == [("two.png", "ok")]
+    stored = spark.read.parquet(f"{out}/photo_runs").unionByName(
+        spark.read.parquet(os.path.join(folder, "photo_runs.parquet")))
+    again = photos.infer_pending_photos(spark, folder, colour_segmenter, out, runs=stored).collect()
+    assert again == []
+    assert spark.read.parquet(f"{out}/detections").count() == 2
