@@ -87,13 +87,48 @@ def gallery_page(items: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
     return _ranked(top, 0)
 
 
-def gallery_single_page(items: DataFrame, page: int = 1, size: int = PAGE_SIZE) -> DataFrame:
-    """Page ``page`` (from 1) of ``size`` meals, with overall ranks."""
+#: Pages starting after this many meals are found by ranking every meal in parallel.
+DEEP_PAGE_START = 100_000
+
+
+def gallery_single_page(items: DataFrame, page: int = 1, size: int = PAGE_SIZE,
+                        deep_page_start: int = DEEP_PAGE_START) -> DataFrame:
+    """Page ``page`` (from 1) of ``size`` meals, with overall ranks.
+
+    Early pages take the top ``page * size`` meals in one step; a page deep
+    in a large store is cut from ``ranked_meals`` instead, so no task has to
+    hold all the meals before it.
+    """
     start = (int(page) - 1) * int(size)
+    if start >= deep_page_start:
+        ranked = ranked_meals(items)
+        return (ranked.where((F.col("rank") > F.lit(start)) & (F.col("rank") <= F.lit(start + int(size))))
+                .select("rank", *GALLERY_KEYS))
     rows = distinct_meals(items).orderBy(*_gallery_order()).offset(start).limit(int(size))
     return _ranked(rows, start)
 
 
+def ranked_meals(items: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Every distinct meal with its rank in gallery order, ranked in parallel.
+
+    Meals are range-partitioned in gallery order; each range numbers its own
+    rows, and the per-range counts (one row per range) give each range's
+    offset.  Only the counts table is ever brought into one task.
+    """
+    spark = items.sparkSession
+    parts = int(num_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = (distinct_meals(items)
+              .repartitionByRange(parts, *_gallery_order())
+              .withColumn("_range", F.spark_partition_id()))
+    numbered = ranges.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*_gallery_order())))
+    counts = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (numbered.join(F.broadcast(offsets), ["_range"], "inner")
+            .select((F.col("_offset") + F.col("_pos")).cast("int").alias("rank"), *GALLERY_KEYS))
+
+
 def _ranked(rows: DataFrame, start: int) -> DataFrame:
     order = Window.orderBy(*_gallery_order())
     return rows.select((F.row_number().over(order) + F.lit(start)).cast("int").alias("rank"), *GALLERY_KEYS)

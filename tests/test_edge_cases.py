@@ -178,3 +178,17 @@ def test_text_timestamps_of_the_old_store(spark):
     assert {r["estimated_weight_g"] for r in out} == {12.3}
     assert {r["nutrition_density"] for r in out} == {0.2}
     assert {r["sugars_g"] for r in out} == {1.0}
+
+
+def test_deep_pages_rank_in_parallel_like_the_top_pages(spark):
+    from platewise.operators import reports
+    from platewise.plans.context import Tables
+    from tests.conftest import tables_dir
+
+    items = Tables(spark, tables_dir("odd")).nutrition_items
+    for page in (1, 2, 7):
+        top = [tuple(r) for r in reports.gallery_single_page(items, page, 10).collect()]
+        deep = [tuple(r) for r in reports.gallery_single_page(items, page, 10, deep_page_start=0).orderBy("rank").collect()]
+        assert top == deep and [r[0] for r in top] == list(range((page - 1) * 10 + 1, page * 10 + 1))
+    ranked = reports.ranked_meals(items, num_partitions=5)
+    assert sorted(r[0] for r in ranked.collect()) == list(range(1, reports.distinct_meals(items).count() + 1))
