@@ -27,6 +27,8 @@ TOTALS = [
 GALLERY_KEYS = ["image_id", "image_path", "user_id", "timestamp"]
 #: Meals shown per gallery page.
 PAGE_SIZE = 10
+#: Pages reaching past this many meals are found by ranking every meal in parallel.
+DEEP_PAGE_START = 100_000
 
 
 def _totals():
@@ -77,22 +79,22 @@ def _gallery_order():
     return [F.col(c).asc_nulls_first() for c in GALLERY_KEYS]
 
 
-def gallery_page(items: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
+def gallery_page(items: DataFrame, n: int = PAGE_SIZE, deep_page_start: int | None = None) -> DataFrame:
     """The first ``n`` meals in gallery order, ranked from 1.
 
     Order: image_id, image_path, user_id, timestamp ascending (text by code
-    point), nulls first.  Only the top ``n`` rows are ever brought together.
+    point), nulls first.  Up to ``DEEP_PAGE_START`` meals the top ``n`` rows
+    are taken in one step; beyond, they are cut from ``ranked_meals``.
     """
+    limit = DEEP_PAGE_START if deep_page_start is None else deep_page_start
+    if int(n) > limit:
+        return ranked_meals(items).where(F.col("rank") <= F.lit(int(n)))
     top = distinct_meals(items).orderBy(*_gallery_order()).limit(int(n))
     return _ranked(top, 0)
 
 
-#: Pages starting after this many meals are found by ranking every meal in parallel.
-DEEP_PAGE_START = 100_000
-
-
 def gallery_single_page(items: DataFrame, page: int = 1, size: int = PAGE_SIZE,
-                        deep_page_start: int = DEEP_PAGE_START) -> DataFrame:
+                        deep_page_start: int | None = None) -> DataFrame:
     """Page ``page`` (from 1) of ``size`` meals, with overall ranks.
 
     Early pages take the top ``page * size`` meals in one step; a page deep
@@ -100,7 +102,7 @@ def gallery_single_page(items: DataFrame, page: int = 1, size: int = PAGE_SIZE,
     hold all the meals before it.
     """
     start = (int(page) - 1) * int(size)
-    if start >= deep_page_start:
+    if start >= (DEEP_PAGE_START if deep_page_start is None else deep_page_start):
         ranked = ranked_meals(items)
         return (ranked.where((F.col("rank") > F.lit(start)) & (F.col("rank") <= F.lit(start + int(size))))
                 .select("rank", *GALLERY_KEYS))
@@ -148,12 +150,15 @@ def gallery_remaining(items: DataFrame, n: int = PAGE_SIZE, page_size: int = PAG
 def gallery_items(items: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
     """Each card of the first page with every stored item carrying its id.
 
-    The page holds at most ``n`` cards, so it is broadcast; a reused id shows
-    the merged items of all its meals on each of its cards.
+    The page holds at most ``n`` cards, so up to ``DEEP_PAGE_START`` cards it
+    is broadcast; a reused id shows the merged items of all its meals on each
+    of its cards.
     """
     cards = gallery_page(items, n).drop("rank")
     page = cards.select(F.col("image_id").alias("_card_id"), *[F.col(c).alias(f"_card_{c}") for c in GALLERY_KEYS])
-    joined = items.join(F.broadcast(page), items["image_id"] == page["_card_id"], "inner")
+    if int(n) <= DEEP_PAGE_START:
+        page = F.broadcast(page)
+    joined = items.join(page, items["image_id"] == page["_card_id"], "inner")
     return joined.select(*[F.col(f"_card_{c}").alias(c) for c in GALLERY_KEYS], *DISPLAY_COLUMNS)
 
 

@@ -192,3 +192,14 @@ def test_deep_pages_rank_in_parallel_like_the_top_pages(spark):
         assert top == deep and [r[0] for r in top] == list(range((page - 1) * 10 + 1, page * 10 + 1))
     ranked = reports.ranked_meals(items, num_partitions=5)
     assert sorted(r[0] for r in ranked.collect()) == list(range(1, reports.distinct_meals(items).count() + 1))
+
+
+def test_long_gallery_uses_parallel_ranking_with_same_result(spark):
+    from platewise.operators import reports
+    from platewise.plans.context import Tables
+    from tests.conftest import tables_dir
+
+    items = Tables(spark, tables_dir("odd")).nutrition_items
+    top = [tuple(r) for r in reports.gallery_page(items, 35).collect()]
+    deep = [tuple(r) for r in reports.gallery_page(items, 35, deep_page_start=0).orderBy("rank").collect()]
+    assert top == deep and len(top) == 35
