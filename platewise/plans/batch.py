@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 from platewise.functions.geometry import PLATE_PIXELS, PORTION_HEIGHT_CM, calibrate_area as _calibrate
 from platewise.functions.geometry import estimate_volume as _volume
+from platewise.functions.geometry import polygon_area
 from platewise.functions.nutrition import default_plate, scale_nutrients as _scale
 from platewise.operators import items as item_ops
 from platewise.operators import rollups
-from platewise.functions.geometry import polygon_area
 from platewise.operators.detections import DEFAULT_MODEL, DEFAULT_THRESHOLD, MODELS, explode_sets, for_models
-from platewise.operators.detections import unknown_class_ids
-from platewise.operators.skew import hot_key_join
+from platewise.operators.detections import photo_detection_sets, unknown_class_ids
+from platewise.operators.inference import detection_rows, run_rows, segment_photos
 from platewise.operators.outcomes import compare_models as _compare
+from platewise.operators.skew import hot_key_join
 from platewise.plans import sql_text as _q
 from platewise.plans.context import Tables
 from platewise.schemas import NUTRIENT_SOURCES
+from platewise.session import work_dir
 from platewise.sources import item_store
 
 
@@ -360,10 +362,6 @@ def estimate_nutrition_with_model(spark: SparkSession, tables_dir: str, model_fa
     twice for one photo even though the item plan uses the detections in
     more than one branch.  The item rows follow the stored-detections path.
     """
-    from platewise.operators.detections import photo_detection_sets
-    from platewise.operators.inference import detection_rows, run_rows, segment_photos
-    from platewise.session import work_dir
-
     t = Tables(spark, tables_dir)
     target = detections_out or work_dir(spark, "segmented")
     segmented = segment_photos(t.meal_log.select("image_path"), model_factory, model,

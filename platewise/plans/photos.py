@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.nutrition import DEFAULT_PLATE_CM
-from platewise.operators.items import add_item_measures
 from platewise.functions.text import annotated_path
-from platewise.operators.detections import DEFAULT_MODEL, DEFAULT_THRESHOLD, explode_sets
+from platewise.operators.detections import DEFAULT_MODEL, DEFAULT_THRESHOLD, explode_sets, photo_detection_sets
+from platewise.operators.inference import detection_rows, run_rows, segment_photos
+from platewise.operators.items import add_item_measures
+from platewise.operators.outcomes import photos_to_infer
 from platewise.plans import sql_text as _q
 from platewise.plans.context import Tables
 from platewise.schemas import ITEM_MEASURES, MEAL_LOG
@@ -62,9 +64,6 @@ def analyze_folder_with_model(spark: SparkSession, tables_dir: str, folder: str,
     breakdown at the shared plate diameter.  Nothing is written to the log or
     the item table.  ``tables_dir`` supplies the class names and catalog.
     """
-    from platewise.operators.detections import photo_detection_sets
-    from platewise.operators.inference import detection_rows, segment_photos
-
     if plate is None or (isinstance(plate, float) and math.isnan(plate)) or plate == 0:
         plate = DEFAULT_PLATE_CM
     t = Tables(spark, tables_dir)
@@ -136,9 +135,6 @@ def infer_pending_photos(spark: SparkSession, tables_dir: str, model_factory, ou
     ``detections`` sub-folders, in the layouts of those tables); the new runs
     are returned, read back from storage.
     """
-    from platewise.operators.inference import detection_rows, run_rows, segment_photos
-    from platewise.operators.outcomes import photos_to_infer
-
     t = Tables(spark, tables_dir)
     stored = t.photo_runs if runs is None else runs
     pending = photos_to_infer(t.meal_log, stored, t.photo_files, model).select("image_path")
