@@ -59,3 +59,20 @@ def test_mean_text_is_null_without_values(spark):
     row = reports.format_metrics(reports.dashboard_headline(empty)).first()
     assert row["avg_nutrition_density_text"] is None
     assert row["total_calories_text"] == "1.0" and row["meal_count_text"] == "1"
+
+
+def test_per_meal_and_per_food_totals_add_up(spark):
+    from platewise.operators import reports
+    from platewise.plans import dashboard
+    from platewise.plans.context import Tables
+
+    for folder in ("sf0.001", "odd"):
+        d = tables_dir(folder)
+        items = Tables(spark, d).nutrition_items
+        total = dashboard.nutrient_totals(spark, d).first()["total_calories"]
+        unnamed = reports.nutrient_totals(items.where("food_item IS NULL")).first()["total_calories"]
+        no_id = reports.nutrient_totals(items.where("image_id IS NULL")).first()["total_calories"]
+        by_food = sum(r["total_calories"] for r in dashboard.calories_by_food(spark, d).collect())
+        by_meal = sum(r["total_calories"] for r in dashboard.meal_summary(spark, d).collect())
+        assert abs(by_food + unnamed - total) < 1e-6
+        assert abs(by_meal + no_id - total) < 1e-6
