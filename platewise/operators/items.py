@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from platewise import schemas
 from platewise.functions.nutrition import DEFAULT_PLATE_CM, default_plate, portion_weight
-from platewise.functions.rounding import round1, with_rounded
+from platewise.functions.rounding import with_rounded
 from platewise.functions.text import annotated_path
 from platewise.operators.detections import explode_sets
 from platewise.operators.skew import hot_key_join
@@ -189,11 +189,12 @@ def import_legacy_items(*exports: DataFrame) -> DataFrame:
     merged = frames[0]
     for f in frames[1:]:
         merged = merged.unionByName(f)
-    return merged.select(
+    rounded = with_rounded(merged, {c: F.col(c) for c in ITEM_MEASURES})
+    return rounded.select(
         "image_id", "user_id",
         parse_storage_timestamp("timestamp").alias("timestamp"),
         "image_path", "food_item",
-        *[round1(c).alias(c) for c in ITEM_MEASURES],
+        *ITEM_MEASURES,
         "ingredients",
         F.lit(None).cast("string").alias("model_name"),
         F.lit(None).cast("int").alias("det_idx"),

@@ -8,10 +8,10 @@ the same reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.rounding import exact_mean, exact_sum1, round1
+from platewise.functions.rounding import exact_mean, round1, with_rounded
 from platewise.functions.text import one_decimal_text
 from platewise.schemas import DISPLAY_COLUMNS
 
@@ -31,8 +31,24 @@ PAGE_SIZE = 10
 DEEP_PAGE_START = 100_000
 
 
+def _with_tenths(items: DataFrame, columns) -> DataFrame:
+    """Items plus, per column, its one-decimal rounding and whole tenths (staged projections)."""
+    return with_rounded(items, {f"__r_{c}": F.col(c) for c in columns}, tenths_suffix="__t")
+
+
+def _exact_total(column: str) -> Column:
+    """Aggregate over ``_with_tenths`` output: the exact total of the roundings."""
+    r, t = f"`__r_{column}`", f"`__r_{column}__t`"
+    return F.expr(f"CASE WHEN max(CASE WHEN {t} IS NULL AND {r} IS NOT NULL THEN 1 ELSE 0 END) = 1 "
+                  f"THEN sum({r}) ELSE coalesce(sum({t}), 0) / 10D END")
+
+
 def _totals():
-    return [exact_sum1(src).alias(name) for name, src in TOTALS]
+    return [_exact_total(src).alias(name) for name, src in TOTALS]
+
+
+def _total_columns():
+    return [src for _, src in TOTALS]
 
 
 def meal_count(items: DataFrame) -> DataFrame:
@@ -42,7 +58,7 @@ def meal_count(items: DataFrame) -> DataFrame:
 
 def nutrient_totals(items: DataFrame) -> DataFrame:
     """Exact totals of calories, protein, fat, sugars, cholesterol and fibre."""
-    return items.agg(*_totals())
+    return _with_tenths(items, _total_columns()).agg(*_totals())
 
 
 def avg_nutrition_density(items: DataFrame) -> DataFrame:
@@ -52,7 +68,7 @@ def avg_nutrition_density(items: DataFrame) -> DataFrame:
 
 def dashboard_headline(items: DataFrame) -> DataFrame:
     """The eight headline figures in one pass."""
-    return items.agg(
+    return _with_tenths(items, _total_columns()).agg(
         F.count_distinct("image_id").alias("meal_count"),
         *_totals(),
         exact_mean("nutrition_density").alias("avg_nutrition_density"),
@@ -169,18 +185,18 @@ def meal_detail(items: DataFrame, image_id: str) -> DataFrame:
 
 def meal_summary(items: DataFrame) -> DataFrame:
     """Per meal id: item count, exact calorie total and mean density score."""
-    return (items.where(F.col("image_id").isNotNull())
+    return (_with_tenths(items.where(F.col("image_id").isNotNull()), ["calories"])
             .groupBy("image_id")
             .agg(F.count(F.lit(1)).alias("item_count"),
-                 exact_sum1("calories").alias("total_calories"),
+                 _exact_total("calories").alias("total_calories"),
                  exact_mean("nutrition_density").alias("avg_nutrition_density")))
 
 
 def calories_by_food(items: DataFrame) -> DataFrame:
     """Exact calorie total per food name (compared exactly); null names dropped."""
-    return (items.where(F.col("food_item").isNotNull())
+    return (_with_tenths(items.where(F.col("food_item").isNotNull()), ["calories"])
             .groupBy("food_item")
-            .agg(exact_sum1("calories").alias("total_calories")))
+            .agg(_exact_total("calories").alias("total_calories")))
 
 
 def approx_meal_count(items: DataFrame, relative_error: float = 0.01) -> DataFrame:
