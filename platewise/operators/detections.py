@@ -1,9 +1,11 @@
 """Stored detections: filtering, de-duplication, class resolution and checks.
 
 Detections arrive with exact repeats (rows equal in image_path, model_name and
-det_idx are copies).  Repeats are collapsed with a partially aggregated
-``dropDuplicates`` on those three keys, after the outline has been reduced to
-its pixel area on the map side, so outlines never cross a shuffle.
+det_idx are copies).  Repeats are collapsed with partially aggregated
+de-duplication after the outline has been reduced to its pixel area on the
+map side, so on large inputs outlines never cross a shuffle.  (A small input
+that arrives as a single split is first spread over the cores; see
+``spread``.)
 """
 
 from __future__ import annotations
