@@ -47,8 +47,9 @@ def add_item_measures(df: DataFrame, plate_col: str = "plate_cm", tenths_suffix:
 def attach_detections(meal_log: DataFrame, detections: DataFrame, skew: dict | None = None) -> DataFrame:
     """Every log row paired with each distinct detection of its photo.
 
-    ``detections`` must hold one model's distinct detections.  They are
-    nested per photo first, so the skew-safe join sees one row per photo.
+    ``detections`` holds one model's detections (without model_name); exact
+    repeats collapse when they are nested per photo, and the skew-safe join
+    then sees one row per photo.
     """
     fields = [c for c in detections.columns if c != "image_path"]
     nested = (detections.groupBy("image_path")
