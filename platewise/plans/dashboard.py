@@ -201,3 +201,15 @@ SELECT image_id, user_id, {_LEGACY_TS} AS "timestamp", image_path, food_item, {_
        ingredients, NULL::VARCHAR, NULL::INTEGER, NULL::VARCHAR, NULL::BOOLEAN
 FROM nutrition_items_v1
 """
+
+
+def meal_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct meal card with its gallery rank, ranked in parallel (for deep paging)."""
+    return reports.ranked_meals(_items(spark, tables_dir))
+
+
+MEAL_RANKS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {_GALLERY_ORDER}) AS INTEGER) AS rank,
+       image_id, image_path, user_id, "timestamp"
+FROM (SELECT DISTINCT image_id, image_path, user_id, "timestamp" FROM nutrition_items)
+"""

@@ -23,6 +23,7 @@ CASES = {
     "gallery_remaining": (dashboard.gallery_remaining, dashboard.GALLERY_REMAINING_SQL),
     "gallery_items": (dashboard.gallery_items, dashboard.GALLERY_ITEMS_SQL),
     "meal_detail": (dashboard.meal_detail, dashboard.MEAL_DETAIL_SQL),
+    "meal_ranks": (dashboard.meal_ranks, dashboard.MEAL_RANKS_SQL),
     "conform_items": (dashboard.conform_items, dashboard.CONFORM_ITEMS_SQL),
     "import_legacy_items": (dashboard.import_legacy_items, dashboard.IMPORT_LEGACY_ITEMS_SQL),
     "snap_polygon": (inspection.snap_polygon, inspection.SNAP_POLYGON_SQL),
