@@ -114,6 +114,10 @@ LEGACY_ITEMS = T.StructType(
     + [T.StructField("ingredients", T.StringType())]
 )
 
+#: The oldest export: the item columns that predate sugars, cholesterol and fibre.
+LEGACY_ITEMS_V1 = T.StructType(
+    [f for f in LEGACY_ITEMS.fields if f.name not in ("sugars_g", "cholesterol_mg", "dietary_fiber_g")])
+
 #: The JSON object exchanged for one item by the analysis step.
 ITEM_JSON_FIELDS = ["food_item"] + ITEM_MEASURES + ["ingredients", "annotated_path"]
 ITEM_JSON = T.ArrayType(T.StructType(

@@ -24,6 +24,7 @@ SCHEMAS = {
     "class_names": schemas.CLASS_NAMES,
     "food_catalog": schemas.FOOD_CATALOG,
     "nutrition_items": schemas.LEGACY_ITEMS,
+    "nutrition_items_v1": schemas.LEGACY_ITEMS_V1,
 }
 
 #: Largest dimension (rows) that is ever broadcast to every task.

@@ -6,8 +6,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import types as T
-
 from platewise import schemas
 
 CATALOG_ROW_KEYS = ["food_key", "density", "cal_100g", "protein", "fat", "carbs", "sugars", "cholesterol",
@@ -42,8 +40,7 @@ def write_tables(spark, **tables) -> str:
         "photo_files": schemas.PHOTO_FILES, "class_names": schemas.CLASS_NAMES,
         "food_catalog": schemas.FOOD_CATALOG, "nutrition_items": schemas.LEGACY_ITEMS,
     }
-    declared["nutrition_items_v1"] = T.StructType(
-        [f for f in schemas.LEGACY_ITEMS.fields if f.name not in ("sugars_g", "cholesterol_mg", "dietary_fiber_g")])
+    declared["nutrition_items_v1"] = schemas.LEGACY_ITEMS_V1
     defaults = {"food_catalog": GOLDEN_CATALOG}
     for name, schema in declared.items():
         rows = tables.get(name, defaults.get(name, []))
