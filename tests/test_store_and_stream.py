@@ -111,3 +111,25 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert base == again
     total = sum(v for _, v in base)
     assert abs(total - batch.nutrient_totals_from_log(spark, d).first()["total_calories"]) < 1e-6
+
+
+def test_bad_log_lines_are_quarantined_not_fatal(spark):
+    from platewise.sources.meal_log import split_bad_lines
+
+    d = tables_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="platewise-bad-")
+    log_dir = f"{root}/log"
+    good_rows = read_table(spark, d, "meal_log")
+    append_meal_log(good_rows, log_dir)
+    # A made-up damaged log file: a text where the diameter belongs, and a bad time.
+    with open(f"{log_dir}/damaged.csv", "w", newline="") as handle:
+        handle.write("image_id,user_id,timestamp,image_path,plate_diameter_cm\r\n"
+                     "IMG_X,U,2026-03-01 10:00:00,p/a.png,twenty\r\n"
+                     "IMG_Y,U,yesterday,p/b.png,26.0\r\n")
+    good, bad = split_bad_lines(read_meal_log(spark, log_dir, keep_bad_lines=True))
+    assert len(bad.collect()) == 2
+    assert as_multiset(good.collect()) == as_multiset(good_rows.collect())
+    out, ckpt, quarantine = f"{root}/items", f"{root}/ckpt", f"{root}/quarantine"
+    ingest.ingest_new_meals(spark, log_dir, d, out, ckpt, quarantine=quarantine)
+    assert spark.read.parquet(quarantine).count() == 2
+    assert as_multiset(ingest.read_ingested(spark, out).collect()) == as_multiset(batch.build_items(spark, d).collect())
