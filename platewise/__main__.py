@@ -41,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     ing.add_argument("--out", required=True)
     ing.add_argument("--checkpoint", required=True)
     ing.add_argument("--model", default="best_1")
+    ing.add_argument("--quarantine", default=None, help="folder for log lines that do not fit the schema")
 
     dash = sub.add_parser("dashboard", help="print the headline figures of the item table")
     dash.add_argument("--store", required=True)
@@ -60,7 +61,8 @@ def main(argv: list[str] | None = None) -> int:
                                         mode="append" if args.append else "replace")
         print(f"stored {rows.count()} item rows for {args.model} in {args.store}")
     elif args.command == "ingest":
-        ingest.ingest_new_meals(spark, args.log, args.tables, args.out, args.checkpoint, model=args.model)
+        ingest.ingest_new_meals(spark, args.log, args.tables, args.out, args.checkpoint, model=args.model,
+                                quarantine=args.quarantine)
         print(f"{ingest.read_ingested(spark, args.out).count()} item rows in {args.out}")
     elif args.command == "dashboard":
         items = item_store.read_items(spark, args.store)
