@@ -356,20 +356,22 @@ def estimate_nutrition_with_model(spark: SparkSession, tables_dir: str, model_fa
                                   num_partitions: int | None = None, skew: dict | None = None) -> DataFrame:
     """Meal log -> item rows, running a segmentation model on the logged photos.
 
-    Each distinct logged photo is segmented once; the detections and runs are
-    stored (under ``detections_out``, by default a fresh folder under the
-    checkpoint root) before anything else reads them, so inference never runs
-    twice for one photo even though the item plan uses the detections in
-    more than one branch.  The item rows follow the stored-detections path.
+    Each distinct logged photo is segmented once and the model output is
+    stored in a fresh folder under the checkpoint root before anything else
+    reads it, so inference never runs twice for one photo even though the
+    item plan uses the detections in more than one branch.  The runs and
+    detections are also appended under ``detections_out`` when given.  The
+    item rows follow the stored-detections path.
     """
     t = Tables(spark, tables_dir)
-    target = detections_out or work_dir(spark, "segmented")
+    staging = work_dir(spark, "segmented")
     segmented = segment_photos(t.meal_log.select("image_path"), model_factory, model,
                                num_partitions=num_partitions)
-    segmented.write.mode("overwrite").parquet(f"{target}/segmented")
-    stored = spark.read.parquet(f"{target}/segmented")
-    run_rows(stored).write.mode("overwrite").parquet(f"{target}/photo_runs")
-    detection_rows(stored).write.mode("overwrite").parquet(f"{target}/detections")
-    dets = spark.read.parquet(f"{target}/detections")
+    segmented.write.mode("append").parquet(staging)
+    stored = spark.read.parquet(staging)
+    if detections_out:
+        run_rows(stored).write.mode("append").parquet(f"{detections_out}/photo_runs")
+        detection_rows(stored).write.mode("append").parquet(f"{detections_out}/detections")
+    dets = detection_rows(stored)
     sets = photo_detection_sets(dets, t.nutrition, model, threshold)
     return item_ops.items_for_log(t.meal_log, sets, t.nutrition, skew)

@@ -79,29 +79,32 @@ def unknown_class_ids(spark: SparkSession, tables_dir: str, model: str = DEFAULT
 
 
 def validate_detections(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Each distinct detection with its first problem; bad ones written to quarantine."""
+    """Each distinct detection with its first problem; bad ones appended to a quarantine folder."""
     t = Tables(spark, tables_dir)
     flagged = det_ops.validate_detections(t.detections, t.class_names)
     target = quarantine or work_dir(spark, "quarantine-detections")
-    flagged.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(target)
+    flagged.where(F.col("problem").isNotNull()).write.mode("append").parquet(target)
     return flagged
 
 
 def validate_meals(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Each log row with the upload-form rule it breaks; rejects written to quarantine."""
+    """Each log row with the upload-form rule it breaks; rejects appended to a quarantine folder."""
     flagged = quality.flag_meals(Tables(spark, tables_dir).meal_log)
     target = quarantine or work_dir(spark, "quarantine-meals")
-    flagged.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(target)
+    flagged.where(F.col("reject_reason").isNotNull()).write.mode("append").parquet(target)
     return flagged
 
 
 def annotation_overlay(spark: SparkSession, tables_dir: str, model: str = DEFAULT_MODEL,
-                       threshold: float = DEFAULT_THRESHOLD, output: str | None = None) -> DataFrame:
-    """The overlay table (label, confidence, outline, box per shown region), stored as Parquet."""
+                       threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The overlay table (label, confidence, outline, box per shown region), stored as Parquet.
+
+    Each run writes a new table under the checkpoint root and returns it.
+    """
     t = Tables(spark, tables_dir)
     overlay = det_ops.annotation_overlay(t.detections, t.class_names, model, threshold)
-    target = output or work_dir(spark, "annotation-overlay")
-    overlay.write.mode("overwrite").parquet(target)
+    target = work_dir(spark, "annotation-overlay")
+    overlay.write.mode("append").parquet(target)
     return spark.read.schema(overlay.schema).parquet(target)
 
 

@@ -55,22 +55,22 @@ def analyze_photos(spark: SparkSession, tables_dir: str, folder: str = DEFAULT_F
 
 def analyze_folder_with_model(spark: SparkSession, tables_dir: str, folder: str, model_factory,
                               plate: float = DEFAULT_PLATE_CM, model: str = DEFAULT_MODEL,
-                              threshold: float = DEFAULT_THRESHOLD, scratch: str | None = None) -> DataFrame:
+                              threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Instant analysis of a real folder of photos with a segmentation model.
 
     The folder's png/jpg/jpeg files are listed (no recursion), each photo is
-    segmented once -- the model output is stored under ``scratch`` before it is
-    read, so inference never repeats -- and every photo gets its item
+    segmented once -- the model output is stored in a fresh folder under the
+    checkpoint root before it is read, so inference never repeats -- and every photo gets its item
     breakdown at the shared plate diameter.  Nothing is written to the log or
     the item table.  ``tables_dir`` supplies the class names and catalog.
     """
     if plate is None or (isinstance(plate, float) and math.isnan(plate)) or plate == 0:
         plate = DEFAULT_PLATE_CM
     t = Tables(spark, tables_dir)
-    target = scratch or work_dir(spark, "analyze-folder")
+    target = work_dir(spark, "analyze-folder")
     photos = photo_io.list_folder(spark, folder, with_content=True).select(
         F.col("path").alias("image_path"), "content")
-    detection_rows(segment_photos(photos, model_factory, model)).write.mode("overwrite").parquet(target)
+    detection_rows(segment_photos(photos, model_factory, model)).write.mode("append").parquet(target)
     sets = photo_detection_sets(spark.read.parquet(target), t.nutrition, model, threshold)
     rows = add_item_measures(explode_sets(sets, t.nutrition).withColumn("plate_cm", F.lit(float(plate))))
     return rows.select(
@@ -82,7 +82,7 @@ def analyze_folder_with_model(spark: SparkSession, tables_dir: str, folder: str,
 
 def register_photos_job(spark: SparkSession, photo_files: DataFrame, log_dir: str,
                         folder: str = DEFAULT_FOLDER, user_id: str = DEFAULT_USER,
-                        plate: float = DEFAULT_PLATE_CM, staging: str | None = None) -> DataFrame:
+                        plate: float = DEFAULT_PLATE_CM) -> DataFrame:
     """Give each new photo of the folder an id and append its log row.
 
     New means: no log row has its exact path.  The rows are first written to
@@ -91,8 +91,8 @@ def register_photos_job(spark: SparkSession, photo_files: DataFrame, log_dir: st
     already registered.  Running again right after adds nothing.
     """
     rows = photo_io.new_log_rows(photo_files, log_io.read_meal_log(spark, log_dir), folder, user_id, plate)
-    target = staging or work_dir(spark, "registered-photos")
-    rows.write.mode("overwrite").parquet(target)
+    target = work_dir(spark, "registered-photos")
+    rows.write.mode("append").parquet(target)
     staged = spark.read.schema(MEAL_LOG).parquet(target)
     log_io.append_meal_log(staged, log_dir)
     return staged
@@ -140,7 +140,7 @@ def infer_pending_photos(spark: SparkSession, tables_dir: str, model_factory, ou
     pending = photos_to_infer(t.meal_log, stored, t.photo_files, model).select("image_path")
     batch_dir = work_dir(spark, "inference-batch")
     segmented = segment_photos(pending, model_factory, model, num_partitions=num_partitions)
-    segmented.write.mode("overwrite").parquet(batch_dir)
+    segmented.write.mode("append").parquet(batch_dir)
     segmented = spark.read.parquet(batch_dir)
     new_runs = run_rows(segmented)
     new_runs.write.mode("append").parquet(f"{output}/photo_runs")
