@@ -56,3 +56,23 @@ def test_no_python_after_inference_in_reports(spark):
                dashboard.dashboard_headline(spark, tables_dir("sf0.001"))):
         plan = _plan(df)
         assert "Python" not in plan
+
+
+def test_hot_keys_are_capped_and_the_rest_still_joins(spark):
+    # Made-up rows: twelve keys all above the row threshold, only five may be broadcast.
+    big = spark.createDataFrame([(f"k{i}", j) for i in range(12) for j in range(6)], "k string, v int")
+    nested = spark.createDataFrame([(f"k{i}", [i]) for i in range(12)], "k string, arr array<int>")
+    assert frequent_keys(big, "k", min_rows=3, max_hot_keys=5).count() == 5
+    got = hot_key_join(big, nested, "k", "arr", min_rows=3, max_hot_keys=5, max_elements=10)
+    assert as_multiset(got.select("k", "v", "arr").collect()) == as_multiset(
+        big.join(nested, ["k"]).select("k", "v", "arr").collect())
+
+
+def test_spread_leaves_split_inputs_alone(spark):
+    from platewise.operators.detections import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, 1, cores * 2).withColumnRenamed("id", "image_path")
+    assert spread(many, ["image_path"]) is many
+    one = spark.range(0, 1000, 1, 1).withColumnRenamed("id", "image_path")
+    assert spread(one, ["image_path"]).rdd.getNumPartitions() == cores
