@@ -332,3 +332,21 @@ SELECT p.image_path, EXISTS (SELECT 1 FROM photo_files f WHERE f.path = p.image_
 FROM (SELECT image_path, count(*) AS log_rows FROM meal_log GROUP BY image_path) p
 WHERE NOT EXISTS (SELECT 1 FROM photo_runs r WHERE r.model_name = 'best_1' AND r.image_path = p.image_path)
 """
+
+ISOLATE_FAILURES_SQL = f"""
+WITH {_KEPT},
+photos AS (SELECT DISTINCT image_path FROM meal_log),
+runs AS (SELECT image_path, any_value(status) AS run_status, any_value(error) AS run_error
+         FROM photo_runs WHERE model_name = 'best_1' GROUP BY image_path),
+stats AS (SELECT image_path, count(*) AS n_kept, count(*) FILTER (WHERE NOT known) AS n_unknown,
+                 list_sort(list_distinct(list(class_id) FILTER (WHERE NOT known))) AS unknown_ids
+          FROM named GROUP BY image_path)
+SELECT p.image_path,
+  CASE WHEN r.run_status IS NULL OR r.run_status = 'error' OR coalesce(s.n_unknown, 0) > 0 THEN 'error'
+       WHEN coalesce(s.n_kept, 0) > 0 THEN 'ok' ELSE 'empty' END AS status,
+  CASE WHEN r.run_status IS NULL THEN 'no inference run for model best_1'
+       WHEN r.run_status = 'error' THEN coalesce(r.run_error, 'inference failed')
+       WHEN coalesce(s.n_unknown, 0) > 0 THEN 'unknown class id(s): ' || array_to_string(s.unknown_ids, ', ')
+  END AS error
+FROM photos p LEFT JOIN runs r USING (image_path) LEFT JOIN stats s USING (image_path)
+"""

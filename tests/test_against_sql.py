@@ -44,6 +44,7 @@ CASES = {
     "format_timestamps": (inspection.format_timestamps, inspection.FORMAT_TIMESTAMPS_SQL),
     "join_ingredients": (inspection.join_ingredients, inspection.JOIN_INGREDIENTS_SQL),
     "load_catalog": (inspection.load_catalog, inspection.LOAD_CATALOG_SQL),
+    "isolate_failures": (inspection.isolate_failures, inspection.ISOLATE_FAILURES_SQL),
     "photo_outcomes": (inspection.photo_outcomes, inspection.PHOTO_OUTCOMES_SQL),
     "photos_to_infer": (inspection.photos_to_infer, inspection.PHOTOS_TO_INFER_SQL),
     "attach_detections": (batch.attach_detections, batch.ATTACH_DETECTIONS_SQL),
