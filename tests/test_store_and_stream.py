@@ -133,3 +133,16 @@ def test_bad_log_lines_are_quarantined_not_fatal(spark):
     ingest.ingest_new_meals(spark, log_dir, d, out, ckpt, quarantine=quarantine)
     assert spark.read.parquet(quarantine).count() == 2
     assert as_multiset(ingest.read_ingested(spark, out).collect()) == as_multiset(batch.build_items(spark, d).collect())
+
+
+def test_continuous_ingest_query_can_be_stopped(spark):
+    d = tables_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="platewise-live-")
+    log_dir, out, ckpt = f"{root}/log", f"{root}/items", f"{root}/ckpt"
+    append_meal_log(read_table(spark, d, "meal_log"), log_dir)
+    query = ingest.ingest_new_meals(spark, log_dir, d, out, ckpt, until_caught_up=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert as_multiset(ingest.read_ingested(spark, out).collect()) == as_multiset(batch.build_items(spark, d).collect())
