@@ -5,6 +5,7 @@ Examples::
     python -m platewise estimate --tables /data/nutrition --store /data/items --model best_1
     python -m platewise ingest --log /data/meal_log --tables /data/nutrition --out /data/items_stream \\
         --checkpoint /data/checkpoints/ingest
+    python -m platewise totals --log /data/meal_log --tables /data/nutrition --state /data/state/totals
     python -m platewise dashboard --store /data/items --model best_1
     python -m platewise clear --store /data/items
 """
@@ -43,6 +44,12 @@ def _parser() -> argparse.ArgumentParser:
     ing.add_argument("--model", default="best_1")
     ing.add_argument("--quarantine", default=None, help="folder for log lines that do not fit the schema")
 
+    tot = sub.add_parser("totals", help="update the running dashboard totals from new log files and print them")
+    tot.add_argument("--log", required=True)
+    tot.add_argument("--tables", required=True)
+    tot.add_argument("--state", required=True)
+    tot.add_argument("--model", default="best_1")
+
     dash = sub.add_parser("dashboard", help="print the headline figures of the item table")
     dash.add_argument("--store", required=True)
     dash.add_argument("--model", default=None, help="only this model's rows")
@@ -64,6 +71,9 @@ def main(argv: list[str] | None = None) -> int:
         ingest.ingest_new_meals(spark, args.log, args.tables, args.out, args.checkpoint, model=args.model,
                                 quarantine=args.quarantine)
         print(f"{ingest.read_ingested(spark, args.out).count()} item rows in {args.out}")
+    elif args.command == "totals":
+        ingest.stream_nutrient_totals(spark, args.log, args.tables, args.state, model=args.model)
+        ingest.read_stream_totals(spark, args.state).show(truncate=False, vertical=True)
     elif args.command == "dashboard":
         items = item_store.read_items(spark, args.store)
         if args.model:

@@ -19,3 +19,13 @@ def test_cli_round_trip(spark, capsys):
     assert "total_calories_text" in capsys.readouterr().out
     assert main(["clear", "--store", store]) == 0
     assert item_store.read_items(spark, store).count() == 0
+
+
+def test_cli_stream_totals(spark, capsys):
+    from platewise.sources.meal_log import append_meal_log
+    from platewise.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="platewise-cli-")
+    append_meal_log(read_table(spark, tables_dir("sf0.001"), "meal_log"), f"{root}/log")
+    assert main(["totals", "--log", f"{root}/log", "--tables", tables_dir("sf0.001"), "--state", f"{root}/state"]) == 0
+    assert "total_calories" in capsys.readouterr().out
