@@ -59,3 +59,12 @@ def whole_groups(batches: Iterable[pd.DataFrame], key: str, rows: int) -> Iterat
         held, size = [frame.iloc[cut:]], len(frame) - cut
     if held:
         yield pd.concat(held, ignore_index=True)
+
+
+def text_slices(batch: pd.DataFrame, column: str = "text", chars: int = 4_000_000) -> Iterator[pd.DataFrame]:
+    """Cut a batch into runs of rows with about ``chars`` characters of text,
+    so that what is built from them stays small however long the texts are."""
+    if len(batch):
+        part = batch[column].str.len().fillna(0).cumsum().to_numpy() // chars
+        for _, rows in batch.groupby(part, sort=False):
+            yield rows
