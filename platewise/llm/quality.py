@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm.common import bounded_sample, fold, read_table, stored
+from platewise.llm.trees import Columns, leaves_of
 
 #: Labelled documents learned from at most.
 TRAINING_ROWS = 20_000
@@ -75,31 +76,12 @@ class BoostedTrees:
         model = cls(float(np.log(mean / (1 - mean))), feature, threshold, value)
         if not len(y):
             return model
-        edges = [np.unique(np.quantile(c, np.linspace(0, 1, BINS + 1)[1:-1], method="lower")) for c in x.T]
-        binned = np.stack([np.searchsorted(e, c) for e, c in zip(edges, x.T)], 1)
-        slot = binned + np.arange(x.shape[1]) * BINS
+        columns = Columns(x, BINS)
         margin = np.full(len(y), model.base)
         for tree in range(TREES):
             p = 1 / (1 + np.exp(-margin))
             slope, weight = y - p, p * (1 - p)
-            node = np.zeros(len(y), np.int64)
-            for depth in range(DEPTH):
-                width = 2 ** depth
-                at = ((node - (width - 1))[:, None] * (x.shape[1] * BINS) + slot).ravel()
-                shape = (width, x.shape[1], BINS)
-                g, h = (np.bincount(at, np.repeat(v, x.shape[1]), minlength=np.prod(shape)).reshape(shape).cumsum(2)
-                        for v in (slope, weight))
-                total_g, total_h = g[:, :1, -1:], h[:, :1, -1:]
-                gain = g ** 2 / (h + PENALTY) + (total_g - g) ** 2 / (total_h - h + PENALTY) - total_g ** 2 / (
-                    total_h + PENALTY)
-                gain[(h < LEAST_WEIGHT) | (total_h - h < LEAST_WEIGHT)] = 0
-                best = gain.reshape(width, -1).argmax(1)
-                for i, b in enumerate(best):
-                    column, cut = divmod(int(b), BINS)
-                    if gain[i, column, cut] > 1e-6 and cut < len(edges[column]):
-                        feature[tree, width - 1 + i], threshold[tree, width - 1 + i] = column, edges[column][cut]
-                node = 2 * node + 1 + (x[np.arange(len(y)), feature[tree, node]] > threshold[tree, node])
-            leaf = node - inner
+            feature[tree], threshold[tree], leaf = columns.grow(slope, weight, DEPTH, PENALTY, LEAST_WEIGHT)
             value[tree] = RATE * np.bincount(leaf, slope, minlength=leaves) / (
                 np.bincount(leaf, weight, minlength=leaves) + PENALTY)
             margin += value[tree, leaf]
@@ -107,12 +89,9 @@ class BoostedTrees:
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Chance of label 1 for each row; all rows walk down a tree together."""
-        margin, rows = np.full(len(x), self.base), np.arange(len(x))
+        margin = np.full(len(x), self.base)
         for feature, threshold, value in zip(self.feature, self.threshold, self.value):
-            node = np.zeros(len(x), np.int64)
-            for _ in range(DEPTH):
-                node = 2 * node + 1 + (x[rows, feature[node]] > threshold[node])
-            margin += value[node - len(feature)]
+            margin += value[leaves_of(x, feature, threshold)]
         return 1 / (1 + np.exp(-margin))
 
 
