@@ -205,6 +205,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``.
+
+    Rows without an id stay, and so do rows that repeat a kept id.
+    """
+    groups = near_duplicates(docs, shingle_words, max_distance)
+    dropped = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct())
+    return docs.join(dropped, docs["doc_id"].cast("long") == dropped["dropped_id"], "left_anti")
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, three bits."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, max_distance=3)
