@@ -9,6 +9,7 @@ before it kept; its result is written as Parquet and read again for the next one
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.llm import bpe, language, lines, mixing, simhash
 from platewise.llm.common import read_table
@@ -23,7 +24,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document already has."""
-    return lines.remove_repeated_lines(docs)
+    return lines.remove_repeated_lines(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
