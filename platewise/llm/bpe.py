@@ -33,7 +33,7 @@ PIECE = regex.compile(
 #: No piece runs on from another character into white space, so these runs can be cut on their own.
 WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Words a worker remembers; it starts afresh beyond that.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 def byte_characters() -> list[str]:
@@ -172,8 +172,8 @@ def encode_documents(docs: DataFrame, model: ByteBPE, tokens: str = "tokens") ->
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = shared.value
         for texts in batches:
-            slices = text_slices(texts.to_frame("text"))
-            yield pd.Series([t for rows in slices for t in bpe.encode(rows["text"])], dtype=object)
+            for rows in text_slices(texts.to_frame("text")):
+                yield pd.Series(bpe.encode(rows["text"]), dtype=object)
 
     return docs.withColumn(tokens, encode("text"))
 

@@ -61,7 +61,7 @@ def whole_groups(batches: Iterable[pd.DataFrame], key: str, rows: int) -> Iterat
         yield pd.concat(held, ignore_index=True)
 
 
-def text_slices(batch: pd.DataFrame, column: str = "text", chars: int = 4_000_000) -> Iterator[pd.DataFrame]:
+def text_slices(batch: pd.DataFrame, column: str = "text", chars: int = 1_000_000) -> Iterator[pd.DataFrame]:
     """Cut a batch into runs of rows with about ``chars`` characters of text,
     so that what is built from them stays small however long the texts are."""
     if len(batch):
