@@ -10,8 +10,6 @@ ANNOTATED_DIR = "data/annotated"
 #: File types the upload form and folder scans accept.
 PHOTO_EXTENSIONS = (".png", ".jpg", ".jpeg")
 #: Storage text of a timestamp, and the text used inside upload ids.
-STORAGE_TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
-ID_TS_FORMAT = "yyyyMMdd_HHmmss"
 
 
 def _col(c) -> Column:
@@ -45,12 +43,12 @@ def join_ingredients(ingredients) -> Column:
 
 def storage_text(ts) -> Column:
     """Timestamp as ``yyyy-MM-dd HH:mm:ss`` (null stays null)."""
-    return F.date_format(_col(ts), STORAGE_TS_FORMAT)
+    return F.substring(_col(ts).cast("string"), 1, 19)
 
 
 def id_text(ts) -> Column:
     """Timestamp as ``yyyyMMdd_HHmmss`` (null stays null)."""
-    return F.date_format(_col(ts), ID_TS_FORMAT)
+    return F.translate(storage_text(ts), " -:", "_")
 
 
 def one_decimal_text(c, grouping: bool = True) -> Column:

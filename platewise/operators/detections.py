@@ -3,9 +3,7 @@
 Detections arrive with exact repeats (rows equal in image_path, model_name and
 det_idx are copies).  Repeats are collapsed with partially aggregated
 de-duplication after the outline has been reduced to its pixel area on the
-map side, so on large inputs outlines never cross a shuffle.  (A small input
-that arrives as a single split is first spread over the cores; see
-``spread``.)
+map side, so outlines never cross a shuffle.
 """
 
 from __future__ import annotations
@@ -42,20 +40,6 @@ def for_models(df: DataFrame, model: str | Iterable[str] | None) -> DataFrame:
     return df.where(F.col("model_name").isin(models))
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread a small input over all cores before per-row geometry.
-
-    A small table may arrive as one file split, hence one task.  When the
-    scan yields fewer partitions than the session's default parallelism the
-    rows are hash-partitioned by ``keys``; a large input, already split into
-    many partitions, is left exactly as read.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
-    return df
-
-
 def filter_confidence(detections: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Detections with confidence strictly above ``threshold`` (null dropped)."""
     return detections.where(F.col("confidence") > F.lit(float(threshold)))
@@ -68,13 +52,13 @@ def distinct_detections(detections: DataFrame) -> DataFrame:
 
 def snapped_outlines(detections: DataFrame) -> DataFrame:
     """Distinct detections with their outline truncated to whole pixels."""
-    rows = spread(detections.select(*DETECTION_KEY, "polygon"), ["image_path"])
+    rows = detections.select(*DETECTION_KEY, "polygon")
     return distinct_detections(rows).select(*DETECTION_KEY, snap_polygon("polygon").alias("polygon"))
 
 
 def outline_areas(detections: DataFrame) -> DataFrame:
     """Distinct detections with the shoelace area of their snapped outline."""
-    rows = spread(detections.select(*DETECTION_KEY, "polygon"), ["image_path"])
+    rows = detections.select(*DETECTION_KEY, "polygon")
     return distinct_detections(rows.select(*DETECTION_KEY, polygon_area("polygon").alias("area_px")))
 
 
@@ -84,7 +68,7 @@ def kept_detections(detections: DataFrame, model: str | Iterable[str] | None = D
 
     Columns: image_path, model_name, det_idx, class_id, confidence, area_px.
     """
-    rows = spread(filter_confidence(for_models(detections, model), threshold), ["image_path"])
+    rows = filter_confidence(for_models(detections, model), threshold)
     return distinct_detections(rows.select(
         *DETECTION_KEY, "class_id", "confidence", polygon_area("polygon").alias("area_px")))
 
@@ -124,7 +108,7 @@ def photo_detection_sets(detections: DataFrame, class_names: DataFrame,
     partially), so a photo's copies never pile up in one task.
     """
     models = _models(model)
-    rows = spread(filter_confidence(for_models(detections, model), threshold), ["image_path"]).select(
+    rows = filter_confidence(for_models(detections, model), threshold).select(
         "image_path", "model_name", "det_idx", "class_id", polygon_area("polygon").alias("area_px"))
     known = class_names.select("model_name", "class_id").withColumn("_known", F.lit(True))
     flagged = rows.join(F.broadcast(known), ["model_name", "class_id"], "left")

@@ -20,9 +20,11 @@ The output has one row per photo and model::
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,12 +86,15 @@ SEGMENTATION_OUTPUT = T.StructType([
     T.StructField("detections", T.ArrayType(DETECTION)),
 ])
 
-# Models built in this Python worker, by factory and model name.
+#: Inference tasks for each core of the cluster, unless the caller says how many.
+TASKS_PER_CORE = 4
+
+# Models built in this Python worker, by the factory's pickled content and model name.
 _WORKER_MODELS: dict = {}
 
 
 def _model(factory: Callable, model_name: str):
-    key = (getattr(factory, "__module__", ""), getattr(factory, "__qualname__", repr(factory)), model_name)
+    key = (hashlib.sha256(cloudpickle.dumps(factory)).hexdigest(), model_name)
     if key not in _WORKER_MODELS:
         _WORKER_MODELS[key] = factory(model_name)
     return _WORKER_MODELS[key]
@@ -171,7 +176,8 @@ def segment_photos(photos: DataFrame, model_factory: Callable, model_name: str =
     """Run the model once over each distinct photo of ``photos``.
 
     ``photos`` has ``image_path`` and, optionally, ``content`` (binary).  Paths
-    are de-duplicated and spread over ``num_partitions`` tasks before any
+    are de-duplicated and spread over ``num_partitions`` tasks (by default
+    a few for each core of the cluster) before any
     bytes are read; the bytes are then read inside the task.  A ``content``
     column is used where it stands (no shuffle of bytes), so such input must
     already hold each path once, as a ``binaryFile`` listing does.  The model
@@ -181,8 +187,8 @@ def segment_photos(photos: DataFrame, model_factory: Callable, model_name: str =
         distinct = photos.select("image_path", "content").where(F.col("image_path").isNotNull())
     else:
         distinct = photos.select("image_path").where(F.col("image_path").isNotNull()).distinct()
-        if num_partitions:
-            distinct = distinct.repartition(int(num_partitions), "image_path")
+        tasks = num_partitions or TASKS_PER_CORE * photos.sparkSession.sparkContext.defaultParallelism
+        distinct = distinct.repartition(int(tasks), "image_path")
     return distinct.mapInArrow(_segment_partition(model_factory, model_name, int(batch_size)),
                                SEGMENTATION_OUTPUT)
 

@@ -11,6 +11,7 @@ from platewise.operators import items as item_ops
 from platewise.operators import reports
 from platewise.plans import sql_text as _q
 from platewise.plans.context import Tables
+from platewise.sources import item_store
 
 
 def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,10 +95,12 @@ def conform_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_ops.conform_items(t.nutrition_items).unionByName(item_ops.conform_items(t.nutrition_items_v1))
 
 
-def import_legacy_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both item-store exports as typed item-table rows."""
-    t = Tables(spark, tables_dir)
-    return item_ops.import_legacy_items(t.nutrition_items, t.nutrition_items_v1)
+def import_legacy_items(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Append both item-store exports to the item table, apart from any model's rows; returns the stored rows."""
+    t, store = Tables(spark, tables_dir), store or item_store.default_store(spark)
+    rows = item_ops.import_legacy_items(t.nutrition_items, t.nutrition_items_v1)
+    item_store.write_items(rows, store)
+    return item_store.read_items(spark, store).where("model_name is null").select(rows.columns)
 
 
 # --- DuckDB statements stating what these jobs return --------------------------------------

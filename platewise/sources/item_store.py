@@ -38,7 +38,9 @@ def write_items(items: DataFrame, store: str) -> None:
 
 
 def _model_folder(store: str, model: str) -> str:
-    return f"{store.rstrip('/')}/model_name={model}"
+    """Folder of a model's rows, with the characters escaped that Spark escapes in partition folders."""
+    escaped = "".join(f"%{ord(c):02X}" if c < " " or c in "\"#%'*/:=?\\\x7f{[]^" else c for c in model)
+    return f"{store.rstrip('/')}/model_name={escaped}"
 
 
 def replace_model_items(items: DataFrame, store: str, model: str) -> None:
@@ -73,7 +75,8 @@ def clear_items(spark: SparkSession, store: str) -> bool:
     """Empty the item table but keep it; False (and nothing created) if absent."""
     if not exists(spark, store):
         return False
-    (spark.createDataFrame([], ITEMS).write.mode("overwrite").partitionBy("model_name").parquet(store))
+    (spark.createDataFrame([], ITEMS).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("model_name").parquet(store))
     return True
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.functions.text import file_name, id_text, is_photo_name
+from platewise.functions.text import file_name, id_text, is_photo_name, storage_text
 from platewise.schemas import PHOTO_FILES
 
 #: Glob matching png, jpg and jpeg names in any letter case.
@@ -73,7 +73,7 @@ def new_log_rows(listing: DataFrame, meal_log: DataFrame, folder: str, user_id:
     # The log repeats popular paths many times; de-duplicate (partially, per task) before the join.
     known = meal_log.select(F.col("image_path").alias("path")).where(F.col("path").isNotNull()).distinct()
     fresh = candidates.join(known, ["path"], "left_anti")
-    ts = F.date_trunc("second", F.col("modification_time")).cast("timestamp_ntz")
+    ts = storage_text("modification_time").cast("timestamp_ntz")
     return fresh.select(
         photo_ids(F.col("path"), ts).alias("image_id"),
         F.lit(user_id).alias("user_id"),

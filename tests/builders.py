@@ -11,12 +11,12 @@ from platewise import schemas
 CATALOG_ROW_KEYS = ["food_key", "density", "cal_100g", "protein", "fat", "carbs", "sugars", "cholesterol",
                     "dietary_fiber", "nutrition_density", "ingredients"]
 
-# Catalog values of four foods, worked by hand in the golden-case tests.
+# Foods and values invented for the tests, so that portions are easy to work out by hand.
 GOLDEN_CATALOG = [
-    ("rice", 0.85, 130.0, 2.7, 0.3, 28.0, 0.1, 0.0, 0.4, 70.0, ["rice"]),
-    ("egg", 0.6, 155.0, 12.6, 10.6, 1.1, 1.1, 373.0, 0.0, 88.0, ["egg"]),
-    ("apple", 0.55, 52.0, 0.3, 0.2, 13.8, 10.4, 0.0, 2.4, 75.0, ["fresh apple"]),
-    ("default", 0.5, 100.0, 2.0, 1.0, 15.0, 2.0, 0.0, 1.0, 50.0, ["mixed ingredients"]),
+    ("lentil", 0.8, 140.0, 9.0, 0.5, 20.0, 2.0, 1.0, 7.0, 64.0, ["lentil", "water"]),
+    ("skewer", 0.7, 210.0, 16.0, 14.0, 4.0, 2.0, 62.0, 2.0, 41.0, ["skewer"]),
+    ("plum", 0.5, 45.0, 0.5, 0.0, 11.0, 9.0, 0.0, 1.5, 58.0, ["plum"]),
+    ("default", 0.4, 80.0, 3.0, 2.0, 12.0, 4.0, 5.0, 2.0, 33.0, ["assorted"]),
     ("plain", 0.5, 100.0, 1.0, 1.0, 1.0, None, None, None, None, None),
 ]
 

@@ -17,7 +17,7 @@ def test_catalog_fills_missing_values(spark):
     out = {r["food_key"]: r for r in load_catalog(_catalog(spark, GOLDEN_CATALOG)).collect()}
     assert out["plain"]["sugars"] == 0.0 and out["plain"]["nutrition_density"] == 0.0
     assert out["plain"]["ingredients"] == []
-    assert out["rice"]["cal_100g"] == 130.0
+    assert out["lentil"]["cal_100g"] == 140.0
 
 
 @pytest.mark.parametrize("rows", [
@@ -37,9 +37,9 @@ def test_catalog_size_is_bounded(spark):
 
 
 def test_class_names_need_one_name_per_id(spark):
-    ok = spark.createDataFrame([("best_1", 1, "rice"), ("best_1", 1, "rice"), ("best_1", 2, "egg")],
+    ok = spark.createDataFrame([("best_1", 1, "lentil"), ("best_1", 1, "lentil"), ("best_1", 2, "egg")],
                                schemas.CLASS_NAMES)
     assert load_class_names(ok).count() == 2
-    bad = spark.createDataFrame([("best_1", 1, "rice"), ("best_1", 1, "Rice")], schemas.CLASS_NAMES)
+    bad = spark.createDataFrame([("best_1", 1, "lentil"), ("best_1", 1, "Lentil")], schemas.CLASS_NAMES)
     with pytest.raises(CatalogError):
         load_class_names(bad)

@@ -17,7 +17,7 @@ def test_photo_without_detections_has_no_items_and_is_empty(spark):
         spark,
         meal_log=[("M1", "U", T0, "p/a.png", 26.0), ("M2", "U", T0, "p/none.png", 26.0)],
         detections=[("p/a.png", "best_1", 0, 1, 0.9, square(10.0))],
-        class_names=[("best_1", 1, "rice")],
+        class_names=[("best_1", 1, "lentil")],
         photo_runs=[("p/a.png", "best_1", "ok", None, T0, 100, 100),
                     ("p/none.png", "best_1", "empty", None, T0, 100, 100)],
     )
@@ -34,7 +34,7 @@ def test_unknown_class_drops_the_whole_photo_only(spark):
                     ("p/bad.png", "best_1", 1, 99, 0.9, square(10.0)),
                     ("p/bad.png", "best_1", 2, 98, 0.2, square(10.0)),
                     ("p/good.png", "best_1", 0, 1, 0.9, square(10.0))],
-        class_names=[("best_1", 1, "rice")],
+        class_names=[("best_1", 1, "lentil")],
         photo_runs=[("p/bad.png", "best_1", "ok", None, T0, 10, 10), ("p/good.png", "best_1", "ok", None, T0, 10, 10)],
     )
     assert {r["image_id"] for r in _items(spark, folder)} == {"M2"}
@@ -51,7 +51,7 @@ def test_missing_run_and_failed_run_are_errors(spark):
         spark,
         meal_log=[("M1", "U", T0, "p/norun.png", 26.0), ("M2", "U", T0, "p/broken.png", 26.0)],
         photo_runs=[("p/broken.png", "best_1", "error", "file not found: p/broken.png", T0, None, None)],
-        class_names=[("best_1", 1, "rice")],
+        class_names=[("best_1", 1, "lentil")],
     )
     rows = {r["image_path"]: (r["status"], r["error"]) for r in inspection.isolate_failures(spark, folder).collect()}
     assert rows["p/broken.png"] == ("error", "file not found: p/broken.png")
@@ -65,7 +65,7 @@ def test_equal_file_names_share_the_annotated_path(spark):
         spark,
         meal_log=[("M1", "U", T0, "a/x.png", 26.0), ("M2", "U", T0, "b/x.png", 26.0)],
         detections=[("a/x.png", "best_1", 0, 1, 0.9, square(10.0)), ("b/x.png", "best_1", 0, 1, 0.9, square(10.0))],
-        class_names=[("best_1", 1, "rice")],
+        class_names=[("best_1", 1, "lentil")],
     )
     rows = _items(spark, folder)
     assert {r["image_path"] for r in rows} == {"data/annotated/annotated_x.png"}
@@ -84,7 +84,7 @@ def test_repeats_and_short_outlines(spark):
                     ("p/a.png", "best_1", 1, 1, 0.8, square(10.0)),
                     ("p/a.png", "best_1", 2, 1, 0.7, [{"x": 1.0, "y": 1.0}, {"x": 9.0, "y": 9.0}]),
                     ("p/a.png", "best_1", 3, 1, 0.7, None)],
-        class_names=[("best_1", 1, "rice")],
+        class_names=[("best_1", 1, "lentil")],
     )
     rows = _items(spark, folder)
     # Two identical log rows x four distinct detections; copies of a detection count once.
@@ -98,7 +98,7 @@ def test_catalog_lookup_is_by_lower_case_without_trimming(spark):
         spark,
         meal_log=[("M1", "U", T0, "p/a.png", 26.0)],
         detections=[("p/a.png", "best_1", i, i, 0.9, square(100.0)) for i in range(4)],
-        class_names=[("best_1", 0, "Rice"), ("best_1", 1, "rice"), ("best_1", 2, "rice "), ("best_1", 3, "plain")],
+        class_names=[("best_1", 0, "Lentil"), ("best_1", 1, "lentil"), ("best_1", 2, "lentil "), ("best_1", 3, "plain")],
     )
     rows = {r["det_idx"]: r for r in _items(spark, folder)}
     assert rows[0]["catalog_hit"] and rows[1]["catalog_hit"] and not rows[2]["catalog_hit"]
@@ -107,9 +107,9 @@ def test_catalog_lookup_is_by_lower_case_without_trimming(spark):
     # A known food without a sugars value gets 0.0, never the default's 2.0.
     assert rows[3]["sugars_g"] == 0.0 and rows[3]["catalog_hit"]
     foods = {r["food_item"] for r in batch.calories_by_food_from_log(spark, folder).collect()}
-    assert foods == {"Rice", "rice", "rice ", "plain"}
+    assert foods == {"Lentil", "lentil", "lentil ", "plain"}
     misses = {r["food_item"] for r in inspection.catalog_misses(spark, folder).collect()}
-    assert misses == {"rice "}
+    assert misses == {"lentil "}
 
 
 def test_confidence_threshold_is_strict(spark):
@@ -118,7 +118,7 @@ def test_confidence_threshold_is_strict(spark):
         meal_log=[("M1", "U", T0, "p/a.png", 26.0)],
         detections=[("p/a.png", "best_1", 0, 1, 0.24, square(10.0)), ("p/a.png", "best_1", 1, 1, 0.25, square(10.0)),
                     ("p/a.png", "best_1", 2, 1, 0.26, square(10.0)), ("p/a.png", "best_1", 3, 1, None, square(10.0))],
-        class_names=[("best_1", 1, "rice")],
+        class_names=[("best_1", 1, "lentil")],
     )
     assert [r["det_idx"] for r in _items(spark, folder)] == [2]
     assert [r["det_idx"] for r in inspection.filter_confidence(spark, folder).collect()] == [2]
@@ -130,7 +130,7 @@ def test_dirty_plates_read_as_default_but_negatives_are_kept(spark):
         spark,
         meal_log=[(f"M{i}", "U", T0, "p/a.png", p) for i, p in enumerate(plates)],
         detections=[("p/a.png", "best_1", 0, 1, 0.9, square(100.0))],
-        class_names=[("best_1", 1, "rice")],
+        class_names=[("best_1", 1, "lentil")],
     )
     weights = {r["image_id"]: r["estimated_weight_g"] for r in _items(spark, folder)}
     assert set(weights.values()) == {46.0}
@@ -140,8 +140,8 @@ def test_dirty_plates_read_as_default_but_negatives_are_kept(spark):
 
 
 def test_gallery_paging(spark):
-    items = [(f"IMG_{i:02d}", "U", "2026-03-01 12:00:00", f"data/annotated/annotated_{i}.png", "rice",
-              1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 50.0, "rice") for i in range(25)]
+    items = [(f"IMG_{i:02d}", "U", "2026-03-01 12:00:00", f"data/annotated/annotated_{i}.png", "lentil",
+              1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 50.0, "lentil") for i in range(25)]
     folder = write_tables(spark, nutrition_items=items)
     first = dashboard.gallery_page(spark, folder, 10).collect()
     assert [r["rank"] for r in first] == list(range(1, 11))
@@ -163,8 +163,8 @@ def test_folder_scan_is_case_blind_and_flat(spark):
 
 
 def test_text_timestamps_of_the_old_store(spark):
-    row = ["IMG_1", "U", None, "data/annotated/annotated_a.png", "rice", 12.300000190734863, 1.0, 1.0, 1.0, 1.0,
-           1.0, 1.0, 1.0, 0.15000000596046448, "rice"]
+    row = ["IMG_1", "U", None, "data/annotated/annotated_a.png", "lentil", 12.300000190734863, 1.0, 1.0, 1.0, 1.0,
+           1.0, 1.0, 1.0, 0.15000000596046448, "lentil"]
     rows = []
     for i, ts in enumerate(["2026-03-01 12:00:00", "None", "2026-03-01 12:00:00.250000", "2026-02-30 10:00:00"]):
         r = list(row)

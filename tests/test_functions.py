@@ -94,23 +94,23 @@ def test_golden_portions(spark):
     """Worked by hand from the formulas: weight, the seven nutrients and the score."""
     folder = write_tables(
         spark,
-        meal_log=[("M1", "U", T0, "p/rice.png", 26.0), ("M2", "U", T0, "p/egg.png", 25.0),
-                  ("M3", "U", T0, "p/apple.png", 50.0), ("M4", "U", T0, "p/mystery.png", None)],
-        detections=[("p/rice.png", "best_1", 0, 1, 0.9, square(100.0)),
-                    ("p/egg.png", "best_1", 0, 2, 0.9, square(100.0)),
-                    ("p/apple.png", "best_1", 0, 3, 0.9, L_SHAPE),
+        meal_log=[("M1", "U", T0, "p/lentil.png", 26.0), ("M2", "U", T0, "p/skewer.png", 25.0),
+                  ("M3", "U", T0, "p/plum.png", 50.0), ("M4", "U", T0, "p/mystery.png", None)],
+        detections=[("p/lentil.png", "best_1", 0, 1, 0.9, square(100.0)),
+                    ("p/skewer.png", "best_1", 0, 2, 0.9, square(100.0)),
+                    ("p/plum.png", "best_1", 0, 3, 0.9, L_SHAPE),
                     ("p/mystery.png", "best_1", 0, 4, 0.9, square(100.0))],
-        class_names=[("best_1", 1, "Rice"), ("best_1", 2, "egg"), ("best_1", 3, "apple"),
+        class_names=[("best_1", 1, "Lentil"), ("best_1", 2, "skewer"), ("best_1", 3, "plum"),
                      ("best_1", 4, "mystery")],
     )
     rows = {r["image_id"]: r for r in batch.build_items(spark, folder).collect()}
     measures = ["estimated_weight_g", "calories", "protein_g", "fat_g", "carbs_g", "sugars_g",
                 "cholesterol_mg", "dietary_fiber_g", "nutrition_density"]
-    assert [rows["M1"][m] for m in measures] == [46.0, 59.8, 1.2, 0.1, 12.9, 0.0, 0.0, 0.2, 70.0]
-    assert [rows["M2"][m] for m in measures] == [30.0, 46.5, 3.8, 3.2, 0.3, 0.3, 111.9, 0.0, 88.0]
-    assert [rows["M3"][m] for m in measures] == [13.2, 6.9, 0.0, 0.0, 1.8, 1.4, 0.0, 0.3, 75.0]
-    assert [rows["M4"][m] for m in measures] == [27.0, 27.0, 0.5, 0.3, 4.1, 0.5, 0.0, 0.3, 50.0]
+    assert [rows["M1"][m] for m in measures] == [43.3, 60.6, 3.9, 0.2, 8.7, 0.9, 0.4, 3.0, 64.0]
+    assert [rows["M2"][m] for m in measures] == [35.0, 73.5, 5.6, 4.9, 1.4, 0.7, 21.7, 0.7, 41.0]
+    assert [rows["M3"][m] for m in measures] == [12.0, 5.4, 0.1, 0.0, 1.3, 1.1, 0.0, 0.2, 58.0]
+    assert [rows["M4"][m] for m in measures] == [21.6, 17.3, 0.6, 0.4, 2.6, 0.9, 1.1, 0.4, 33.0]
     assert rows["M4"]["catalog_hit"] is False and rows["M4"]["food_item"] == "mystery"
-    assert rows["M1"]["image_path"] == "data/annotated/annotated_rice.png"
-    assert rows["M1"]["source_path"] == "p/rice.png"
-    assert rows["M4"]["ingredients"] == "mixed ingredients"
+    assert rows["M1"]["image_path"] == "data/annotated/annotated_lentil.png"
+    assert rows["M1"]["source_path"] == "p/lentil.png"
+    assert rows["M4"]["ingredients"] == "assorted"

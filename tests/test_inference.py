@@ -144,24 +144,24 @@ def test_items_from_model_output(spark, photo_dir):
         spark,
         meal_log=[("M1", "U", dt.datetime(2026, 3, 1), two, 26.0), ("M2", "U", dt.datetime(2026, 3, 1), two, None),
                   ("M3", "U", dt.datetime(2026, 3, 1), os.path.join(photo_dir, "gone.png"), 26.0)],
-        class_names=[("best_1", 1, "rice"), ("best_1", 2, "egg")],
+        class_names=[("best_1", 1, "lentil"), ("best_1", 2, "egg")],
     )
     rows = batch.estimate_nutrition_with_model(spark, folder, colour_segmenter).collect()
     assert sorted((r["image_id"], r["food_item"]) for r in rows) == [
-        ("M1", "egg"), ("M1", "rice"), ("M2", "egg"), ("M2", "rice")]
-    rice = [r for r in rows if r["food_item"] == "rice"][0]
+        ("M1", "egg"), ("M1", "lentil"), ("M2", "egg"), ("M2", "lentil")]
+    lentil = [r for r in rows if r["food_item"] == "lentil"][0]
     # 50 px² at a 26 cm plate: 50 * 0.052² * 2 * 0.85 g.
-    assert rice["estimated_weight_g"] == round(50 * 0.052 * 0.052 * 2 * 0.85, 1)
+    assert lentil["estimated_weight_g"] == round(50 * 0.052 * 0.052 * 2 * 0.85, 1)
 
 
 def test_analyze_a_real_folder_with_the_model(spark, photo_dir):
     from platewise.plans import photos
     from tests.builders import write_tables
 
-    folder = write_tables(spark, class_names=[("best_1", 1, "rice"), ("best_1", 2, "egg")])
+    folder = write_tables(spark, class_names=[("best_1", 1, "lentil"), ("best_1", 2, "egg")])
     rows = photos.analyze_folder_with_model(spark, folder, photo_dir, colour_segmenter, plate=0.0).collect()
     assert sorted((os.path.basename(r["source_path"]), r["food_item"], r["det_idx"]) for r in rows) == [
-        ("two.png", "egg", 1), ("two.png", "rice", 0)]
+        ("two.png", "egg", 1), ("two.png", "lentil", 0)]
     assert {r["image_path"] for r in rows} == {"data/annotated/annotated_two.png"}
 
 
@@ -178,7 +178,7 @@ def test_pending_photos_are_inferred_once(spark, photo_dir):
         meal_log=[("M1", "U", dt.datetime(2026, 3, 1), two, 26.0), ("M2", "U", dt.datetime(2026, 3, 1), two, 26.0),
                   ("M3", "U", dt.datetime(2026, 3, 1), plain, 26.0)],
         photo_runs=[(plain, "best_1", "empty", None, dt.datetime(2026, 3, 1), 8, 8)],
-        class_names=[("best_1", 1, "rice")],
+        class_names=[("best_1", 1, "lentil")],
     )
     out = os.path.join(tempfile.mkdtemp(prefix="platewise-infer-"), "store")
     first = photos.infer_pending_photos(spark, folder, colour_segmenter, out).collect()

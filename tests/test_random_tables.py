@@ -12,7 +12,7 @@ from tests.builders import write_tables
 from tests.conftest import assert_same_rows
 
 PATHS = ["p/a.png", "p/b.JPG", "q/a.png", "p/c.jpeg"]
-NAMES = ["Rice", "rice", "rice ", "egg", "apple", "mystery", "plain"]
+NAMES = ["Lentil", "lentil", "lentil ", "egg", "apple", "mystery", "plain"]
 coord = st.sampled_from([0.0, 0.25, 3.75, 10.5, 99.9, 250.0, -0.5])
 polygon = st.one_of(st.none(), st.lists(st.fixed_dictionaries({"x": coord, "y": coord}), max_size=7))
 plate = st.sampled_from([None, 0.0, float("nan"), 26.0, -26.0, 5.5, 24.3, 60.0])

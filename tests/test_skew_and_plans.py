@@ -66,13 +66,3 @@ def test_hot_keys_are_capped_and_the_rest_still_joins(spark):
     got = hot_key_join(big, nested, "k", "arr", min_rows=3, max_hot_keys=5, max_elements=10)
     assert as_multiset(got.select("k", "v", "arr").collect()) == as_multiset(
         big.join(nested, ["k"]).select("k", "v", "arr").collect())
-
-
-def test_spread_leaves_split_inputs_alone(spark):
-    from platewise.operators.detections import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, 1, cores * 2).withColumnRenamed("id", "image_path")
-    assert spread(many, ["image_path"]) is many
-    one = spark.range(0, 1000, 1, 1).withColumnRenamed("id", "image_path")
-    assert spread(one, ["image_path"]).rdd.getNumPartitions() == cores
