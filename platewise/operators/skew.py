@@ -14,8 +14,7 @@ splits the work in two:
   most ``max_elements`` elements are broadcast, so the broadcast is bounded by
   ``max_hot_keys * max_elements`` elements whatever the data; the large side's
   hot rows join where they are read, with no shuffle.
-* **the rest** -- a shuffle join free of the hot keys.  Adaptive execution
-  still splits any partition that turns out skewed at run time.
+* **the rest** -- a shuffle join free of the hot keys.
 
 Finding the hot keys is a partial aggregate (at most one row per key per map
 task crosses the network) followed by a bounded top-k.
