@@ -23,6 +23,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """A stored table with a hint to broadcast it if it has at most ``rows`` rows; else Spark picks the join."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def fold(doc_id: Column, folds: int = 5) -> Column:
     """Stable fold of a document: crc32 of its id as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

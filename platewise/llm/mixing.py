@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from platewise.llm.common import read_table, stored
+from platewise.llm.common import broadcast_if_small, read_table, stored
 
 #: Blocks that the documents of a source are dealt into; the last pass over a source ends between two blocks.
 BLOCKS = 1024
@@ -87,7 +87,7 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, most_repea
     plan = blocks.join(weights, F.col("source").eqNullSafe(F.col("name"))).withColumn("before", before).groupBy(
         "name").agg(F.first(F.floor("repeats")).cast("int").alias("whole"),
                     F.coalesce(F.max(F.when(F.col("before") < part, F.col("at"))), F.lit(-1)).alias("last"))
-    plan = stored(plan)
+    plan = broadcast_if_small(stored(plan))
     copies = F.coalesce(F.col("whole") + (F.col("at") <= F.col("last")).cast("int"), F.lit(1))
     out = docs.join(plan, F.col("source").eqNullSafe(F.col("name")), "left").where(copies > 0).withColumn(
         "epoch", F.explode(F.sequence(F.lit(0), copies - 1)))
