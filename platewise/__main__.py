@@ -34,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     est.add_argument("--tables", required=True)
     est.add_argument("--store", required=True)
     est.add_argument("--model", default="best_1")
+    est.add_argument("--log", default=None, help="folder of CSV meal logs (default: the meal_log table)")
     est.add_argument("--append", action="store_true", help="append instead of replacing the model's rows")
 
     ing = sub.add_parser("ingest", help="process meal-log files not yet seen, then stop")
@@ -64,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
     existing = SparkSession.getActiveSession()
     spark = existing or build_session(args.master)
     if args.command == "estimate":
-        rows = batch.estimate_nutrition(spark, args.tables, model=args.model, store=args.store,
+        rows = batch.estimate_nutrition(spark, args.tables, model=args.model, store=args.store, log_dir=args.log,
                                         mode="append" if args.append else "replace")
         print(f"stored {rows.count()} item rows for {args.model} in {args.store}")
     elif args.command == "ingest":

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from platewise.functions.rounding import exact_mean, round1, with_rounded
 from platewise.functions.text import one_decimal_text
 from platewise.schemas import DISPLAY_COLUMNS
+from platewise.session import checkpoint_root
 
 #: Headline totals: output name and the item column it sums.
 TOTALS = [
@@ -118,7 +119,7 @@ def gallery_single_page(items: DataFrame, page: int = 1, size: int = PAGE_SIZE,
     hold all the meals before it.
     """
     start = (int(page) - 1) * int(size)
-    if start >= (DEEP_PAGE_START if deep_page_start is None else deep_page_start):
+    if start + int(size) > (DEEP_PAGE_START if deep_page_start is None else deep_page_start):
         ranked = ranked_meals(items)
         return (ranked.where((F.col("rank") > F.lit(start)) & (F.col("rank") <= F.lit(start + int(size))))
                 .select("rank", *GALLERY_KEYS))
@@ -131,13 +132,16 @@ def ranked_meals(items: DataFrame, num_partitions: int | None = None) -> DataFra
 
     Meals are range-partitioned in gallery order; each range numbers its own
     rows, and the per-range counts (one row per range) give each range's
-    offset.  Only the counts table is ever brought into one task.
+    offset.  The ranged rows are stored, so that numbers and counts see the same
+    ranges.  Only the counts table is ever brought into one task.
     """
     spark = items.sparkSession
     parts = int(num_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
     ranges = (distinct_meals(items)
               .repartitionByRange(parts, *_gallery_order())
               .withColumn("_range", F.spark_partition_id()))
+    checkpoint_root(spark)
+    ranges = ranges.checkpoint()
     numbered = ranges.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*_gallery_order())))
     counts = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))

@@ -26,6 +26,7 @@ from platewise.plans.context import Tables
 from platewise.schemas import NUTRIENT_SOURCES
 from platewise.session import work_dir
 from platewise.sources import item_store
+from platewise.sources.meal_log import read_meal_log
 
 
 def build_items(spark: SparkSession, tables_dir: str, model: str = DEFAULT_MODEL,
@@ -37,9 +38,13 @@ def build_items(spark: SparkSession, tables_dir: str, model: str = DEFAULT_MODEL
 
 def estimate_nutrition(spark: SparkSession, tables_dir: str, model: str = DEFAULT_MODEL,
                        store: str | None = None, mode: str = "replace",
-                       threshold: float = DEFAULT_THRESHOLD, skew: dict | None = None) -> DataFrame:
+                       threshold: float = DEFAULT_THRESHOLD, skew: dict | None = None,
+                       log_dir: str | None = None) -> DataFrame:
     """Meal log -> item table for one model, stored as Parquet by model_name.
 
+    The log is the ``meal_log`` table, or the CSV files in ``log_dir`` (where
+    ``register_photos_job`` puts new photos) when that is given.
+
     ``mode='replace'`` (default) swaps out the model's stored rows and leaves
     other models alone; ``mode='append'`` adds to them.  Photos dropped for an
     unknown class id are recorded beside the table.  Returns the model's
@@ -47,16 +52,22 @@ def estimate_nutrition(spark: SparkSession, tables_dir: str, model: str = DEFAUL
     session's checkpoint root is used.
     """
     t = Tables(spark, tables_dir)
-    store = store or item_store.default_store(spark)
-    items = item_ops.items_for_log(t.meal_log, t.photo_sets(model, threshold), t.nutrition, skew)
+    log = read_meal_log(spark, log_dir) if log_dir else t.meal_log
+    items = item_ops.items_for_log(log, t.photo_sets(model, threshold), t.nutrition, skew)
+    dropped = unknown_class_ids(t.detections, t.class_names, model, threshold)
+    return _store_items(spark, items, dropped, store or item_store.default_store(spark), model, mode)
+
+
+def _store_items(spark: SparkSession, items: DataFrame, dropped: DataFrame, store: str, model: str,
+                 mode: str) -> DataFrame:
+    """Store a run's items and dropped photos; returns the model's stored rows."""
     if mode == "replace":
         item_store.replace_model_items(items, store, model)
     elif mode == "append":
         item_store.write_items(items, store)
     else:
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
-    dropped = unknown_class_ids(t.detections, t.class_names, model, threshold)
-    item_store.record_dropped_photos(dropped, store, model)
+    item_store.record_dropped_photos(dropped, store, model, "append" if mode == "append" else "overwrite")
     return item_store.read_items(spark, store).where(F.col("model_name") == F.lit(model))
 
 
@@ -353,7 +364,8 @@ FROM items
 
 def estimate_nutrition_with_model(spark: SparkSession, tables_dir: str, model_factory, model: str = DEFAULT_MODEL,
                                   threshold: float = DEFAULT_THRESHOLD, detections_out: str | None = None,
-                                  num_partitions: int | None = None, skew: dict | None = None) -> DataFrame:
+                                  num_partitions: int | None = None, skew: dict | None = None,
+                                  store: str | None = None, mode: str = "replace") -> DataFrame:
     """Meal log -> item rows, running a segmentation model on the logged photos.
 
     Each distinct logged photo is segmented once and the model output is
@@ -361,7 +373,8 @@ def estimate_nutrition_with_model(spark: SparkSession, tables_dir: str, model_fa
     reads it, so inference never runs twice for one photo even though the
     item plan uses the detections in more than one branch.  The runs and
     detections are also appended under ``detections_out`` when given.  The
-    item rows follow the stored-detections path.
+    item rows follow the stored-detections path.  With ``store`` they and the
+    dropped photos are stored as ``estimate_nutrition`` does.
     """
     t = Tables(spark, tables_dir)
     staging = work_dir(spark, "segmented")
@@ -374,4 +387,7 @@ def estimate_nutrition_with_model(spark: SparkSession, tables_dir: str, model_fa
         detection_rows(stored).write.mode("append").parquet(f"{detections_out}/detections")
     dets = detection_rows(stored)
     sets = photo_detection_sets(dets, t.nutrition, model, threshold)
-    return item_ops.items_for_log(t.meal_log, sets, t.nutrition, skew)
+    items = item_ops.items_for_log(t.meal_log, sets, t.nutrition, skew)
+    if store is None:
+        return items
+    return _store_items(spark, items, unknown_class_ids(dets, t.class_names, model, threshold), store, model, mode)

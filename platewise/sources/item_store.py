@@ -80,9 +80,9 @@ def clear_items(spark: SparkSession, store: str) -> bool:
     return True
 
 
-def record_dropped_photos(dropped: DataFrame, store: str, model: str) -> None:
-    """Keep the photos a run dropped for unknown class ids beside the table."""
-    dropped.write.mode("overwrite").parquet(f"{store.rstrip('/')}/{DROPPED_DIR}/model_name={model}")
+def record_dropped_photos(dropped: DataFrame, store: str, model: str, mode: str = "overwrite") -> None:
+    """Keep the photos a run dropped for unknown class ids beside the table; ``append`` keeps earlier records."""
+    dropped.write.mode(mode).parquet(f"{store.rstrip('/')}/{DROPPED_DIR}/model_name={model}")
 
 
 def read_dropped_photos(spark: SparkSession, store: str) -> DataFrame:

@@ -6,12 +6,17 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from platewise.functions.text import id_text, storage_text
+from platewise.operators import reports
 from platewise.plans import batch, dashboard
+from platewise.plans.photos import register_photos_job
 from platewise.schemas import FOOD_CATALOG, ITEMS
 from platewise.sources import item_store
-from platewise.sources.tables import CatalogError
+from platewise.sources.meal_log import append_meal_log
+from platewise.sources.tables import CatalogError, read_table
+from platewise.streaming import ingest
 from tests.builders import GOLDEN_CATALOG, T0, square, write_tables
 
 
@@ -57,6 +62,53 @@ def test_zoneless_times_ignore_the_session_zone(spark):
     assert got == [("2026-03-29 02:30:05", "20260329_023005"), (None, None)]
 
 
+def test_streams_refuse_another_model_and_see_new_detections(spark):
+    detection = ("best_1", 0, 1, 0.9, square(100.0))
+    folder = write_tables(spark, meal_log=[("M1", "U", T0, "a.png", 26.0)], detections=[("a.png", *detection)],
+                          class_names=[("best_1", 1, "lentil")])
+    root = tempfile.mkdtemp(prefix="platewise-stream-")
+    paths = f"{root}/log", folder, f"{root}/items", f"{root}/checkpoint"
+    append_meal_log(read_table(spark, folder, "meal_log"), paths[0])
+    ingest.ingest_new_meals(spark, *paths)
+    ingest.stream_nutrient_totals(spark, *paths[:2], f"{root}/totals")
+    with pytest.raises(ValueError, match="best_1"):
+        ingest.ingest_new_meals(spark, *paths, model="best_2")
+    with pytest.raises(ValueError, match="best_1"):
+        ingest.stream_nutrient_totals(spark, *paths[:2], f"{root}/totals", threshold=0.5)
+    later = write_tables(spark, meal_log=[("M2", "U", T0, "b.png", 26.0)], class_names=[("best_1", 1, "lentil")],
+                         detections=[("a.png", *detection), ("b.png", *detection)])
+    append_meal_log(read_table(spark, later, "meal_log"), paths[0])
+    ingest.ingest_new_meals(spark, paths[0], later, *paths[2:])
+    assert sorted(r["image_id"] for r in ingest.read_ingested(spark, paths[2]).collect()) == ["M1", "M2"]
+
+
+def test_registered_photos_reach_the_item_table(spark):
+    folder = write_tables(spark, class_names=[("best_1", 1, "lentil")],
+                          detections=[("data/a.png", "best_1", 0, 1, 0.9, square(100.0))],
+                          photo_files=[("data/a.png", dt.datetime(2026, 3, 1, 9), 10)])
+    log = tempfile.mkdtemp(prefix="platewise-log-") + "/log"
+    new = register_photos_job(spark, read_table(spark, folder, "photo_files"), log, "data").collect()
+    store = tempfile.mkdtemp(prefix="platewise-store-") + "/items"
+    items = batch.estimate_nutrition(spark, folder, store=store, log_dir=log)
+    assert [r["image_id"] for r in items.collect()] == [r["image_id"] for r in new] and len(new) == 1
+    assert reports.meal_count(items).first()[0] == 1
+
+
+def test_ranks_are_right_without_reused_shuffles(spark):
+    items = spark.range(3000).select(*[
+        (F.concat(F.lit("M"), F.col("id")) if f.name == "image_id" else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in ITEMS.fields])
+    settings = {"spark.sql.exchange.reuse": "false", "spark.sql.execution.rangeExchange.sampleSizePerPartition": "2"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        ranks = [r["rank"] for r in reports.ranked_meals(items, 7).collect()]
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sorted(ranks) == list(range(1, 3001))
+
+
 def test_legacy_import_lands_beside_the_models(spark):
     row = ("M1", "U", "2026-03-01 12:00:00", "data/annotated/annotated_a.png", "lentil", *[1.0] * 9, "lentil")
     folder = write_tables(spark, nutrition_items=[row])
