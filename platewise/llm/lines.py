@@ -9,8 +9,9 @@ aligned blocks are deleted from the later document.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -25,25 +26,19 @@ LEAST_WORDS = 20
 
 
 def line_runs(text: str, least_words: int) -> list[tuple[int, int, int]]:
-    """From each line on, the shortest run of lines with ``least_words`` words.
+    """From each line on, and up to each line, the shortest run of lines with ``least_words`` words.
 
-    Each run is (hash, first line, line after the last).  White space around
-    lines and empty lines inside a run don't count.
+    Together these runs cover every line of a shared passage, however its words
+    are spread over the lines.  Each run is (hash, first line, line after the last).
+    White space around lines and empty lines inside a run don't count.
     """
     lines = [line.strip() for line in text.encode("utf-8", "surrogatepass").split(b"\n")]
     filled = [i for i, line in enumerate(lines) if line]
-    words = [len(lines[i].split()) for i in filled]
-    runs, end, total = [], 0, 0
-    for start, first in enumerate(filled):
-        while end < len(filled) and total < least_words:
-            total += words[end]
-            end += 1
-        if total < least_words:
-            break
-        mark = xxh64_intdigest(b"\n".join(lines[i] for i in filled[start:end]))
-        runs.append((mark, first, filled[end - 1] + 1))
-        total -= words[start]
-    return runs
+    words = list(accumulate((len(lines[i].split()) for i in filled), initial=0))
+    onwards = {(start, bisect_left(words, n + least_words)) for start, n in enumerate(words)}
+    up_to = {(bisect_right(words, n - least_words) - 1, end) for end, n in enumerate(words)}
+    return [(xxh64_intdigest(b"\n".join(lines[i] for i in filled[start:end])), filled[start], filled[end - 1] + 1)
+            for start, end in sorted(onwards | up_to) if 0 <= start and end < len(words)]
 
 
 def longest_chain(places: list[int]) -> list[int]:
