@@ -134,7 +134,12 @@ def explode_sets(df: DataFrame, nutrition: DataFrame) -> DataFrame:
     keep = [c for c in df.columns if c != "dets"]
     exploded = (df.select(*keep, F.explode("dets").alias("_d"))
                 .select(*keep, "_d.det_idx", "_d.class_id", "_d.area_px"))
-    return exploded.join(F.broadcast(_item_columns(nutrition)), ["model_name", "class_id"], "inner")
+    return with_food(exploded, nutrition)
+
+
+def with_food(detections: DataFrame, nutrition: DataFrame) -> DataFrame:
+    """Detections with the name and catalog values of their class."""
+    return detections.join(F.broadcast(_item_columns(nutrition)), ["model_name", "class_id"], "inner")
 
 
 def photo_items(detections: DataFrame, nutrition: DataFrame,

@@ -6,9 +6,9 @@ takes a list of ``Photo`` and returns, for each photo, a list of ``Region``
 worker and cached there, so weights load once per executor process, not per
 photo or per task.
 
-Photos are de-duplicated and spread by path before any bytes are read; the
-bytes are read inside the task (or taken from a ``content`` column supplied
-by the caller), so pixels never cross a shuffle.  Each photo's failure is
+Photos are de-duplicated and spread by path over all cores before any bytes are
+read.  The bytes come from a table of contents, which joins the spread paths, or
+are read inside the task from wherever the path points.  Each photo's failure is
 isolated: a photo whose inference raises gets ``status = 'error'`` and the
 error text, and the job goes on.  A model that cannot be built fails the job.
 
@@ -21,9 +21,11 @@ The output has one row per photo and model::
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,18 +36,27 @@ from platewise.schemas import POLYGON
 
 @dataclass(frozen=True)
 class Photo:
-    """One photo handed to a model: its path and, when available, its bytes."""
+    """One photo handed to a model: its path and, when available, its bytes.
+
+    With ``stored`` the bytes were looked up already, so missing ones are not read from ``path``.
+    """
 
     path: str
     content: bytes | None = None
+    stored: bool = False
 
     def read(self) -> bytes:
-        """The photo's bytes, read from ``path`` when no content was supplied."""
+        """The photo's bytes; ``path`` may be a local path or a URI of shared storage (s3://, gs://, hdfs://)."""
         if self.content is not None:
             return self.content
-        local = self.path[len("file:"):] if self.path.startswith("file:") else self.path
         try:
-            with open(local, "rb") as handle:
+            if self.stored:
+                raise FileNotFoundError(self.path)
+            if "://" in self.path or self.path.startswith("file:"):
+                files, path = fs.FileSystem.from_uri(re.sub("^file:/*", "file:///", self.path))
+            else:
+                files, path = fs.LocalFileSystem(), self.path
+            with files.open_input_stream(path) as handle:
                 return handle.read()
         except FileNotFoundError as err:
             raise FileNotFoundError(f"file not found: {self.path}") from err
@@ -62,11 +73,15 @@ class Region:
 
 @dataclass
 class Segmentation:
-    """A model's answer for one photo, optionally with the photo size."""
+    """A model's answer for one photo, optionally with the photo size.
+
+    Regions are numbered by falling confidence, or as they stand if ``ordered``.
+    """
 
     regions: list[Region] = field(default_factory=list)
     width: int | None = None
     height: int | None = None
+    ordered: bool = False
 
 
 DETECTION = T.StructType([
@@ -143,7 +158,8 @@ def _rows(photos: list[Photo], model_name: str, model) -> list[dict]:
             continue
         dets = [{"det_idx": i, "class_id": int(r.class_id), "confidence": float(r.confidence),
                  "polygon": [{"x": float(x), "y": float(y)} for x, y in r.polygon]}
-                for i, r in enumerate(sorted(seg.regions, key=lambda r: -float(r.confidence)))]
+                for i, r in enumerate(seg.regions if seg.ordered
+                                      else sorted(seg.regions, key=lambda r: -float(r.confidence)))]
         rows.append({"image_path": photo.path, "model_name": model_name,
                      "status": "ok" if dets else "empty", "error": None,
                      "width": seg.width, "height": seg.height, "detections": dets})
@@ -162,8 +178,9 @@ def _segment_partition(model_factory: Callable, model_name: str, batch_size: int
         for batch in batches:
             cols = batch.to_pydict()
             paths = cols["image_path"]
-            contents = cols.get("content") or [None] * len(paths)
-            photos = [Photo(p, c) for p, c in zip(paths, contents)]
+            stored = "content" in cols
+            contents = cols["content"] if stored else [None] * len(paths)
+            photos = [Photo(p, c, stored) for p, c in zip(paths, contents)]
             for start in range(0, len(photos), batch_size):
                 rows = _rows(photos[start:start + batch_size], model_name, model)
                 yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
@@ -172,23 +189,25 @@ def _segment_partition(model_factory: Callable, model_name: str, batch_size: int
 
 
 def segment_photos(photos: DataFrame, model_factory: Callable, model_name: str = "best_1",
-                   batch_size: int = 8, num_partitions: int | None = None) -> DataFrame:
+                   batch_size: int = 8, num_partitions: int | None = None,
+                   contents: DataFrame | None = None) -> DataFrame:
     """Run the model once over each distinct photo of ``photos``.
 
-    ``photos`` has ``image_path`` and, optionally, ``content`` (binary).  Paths
-    are de-duplicated and spread over ``num_partitions`` tasks (by default
-    a few for each core of the cluster) before any
-    bytes are read; the bytes are then read inside the task.  A ``content``
-    column is used where it stands (no shuffle of bytes), so such input must
-    already hold each path once, as a ``binaryFile`` listing does.  The model
+    The paths in ``image_path`` are de-duplicated and spread over ``num_partitions`` tasks (by default
+    a few for each core of the cluster); null paths are left out.  Then ``contents`` (``image_path``, once each, and
+    ``content``), if given, is joined to them; a photo that it lacks fails as missing.  Without it the bytes are read
+    inside the task.  If ``photos`` itself has a ``content`` column, as a ``binaryFile`` listing or a stream of
+    new photos does, it is used where it stands, and must hold each path once.  The model
     is called with at most ``batch_size`` photos at a time.
     """
     if "content" in photos.columns:
         distinct = photos.select("image_path", "content").where(F.col("image_path").isNotNull())
     else:
-        distinct = photos.select("image_path").where(F.col("image_path").isNotNull()).distinct()
         tasks = num_partitions or TASKS_PER_CORE * photos.sparkSession.sparkContext.defaultParallelism
-        distinct = distinct.repartition(int(tasks), "image_path")
+        distinct = (photos.select("image_path").where(F.col("image_path").isNotNull()).distinct()
+                    .repartition(int(tasks), "image_path"))
+        if contents is not None:
+            distinct = distinct.join(contents.select("image_path", "content"), ["image_path"], "left")
     return distinct.mapInArrow(_segment_partition(model_factory, model_name, int(batch_size)),
                                SEGMENTATION_OUTPUT)
 

@@ -69,8 +69,12 @@ def items_for_log(meal_log: DataFrame, photo_sets: DataFrame, nutrition: DataFra
     """
     log = with_plate(meal_log.select(*LOG_COLUMNS), default_plate_cm).drop("plate_diameter_cm")
     joined = hot_key_join(log, photo_sets, "image_path", "dets", **(skew or {}))
-    rows = add_item_measures(explode_sets(joined, nutrition))
-    return rows.select(
+    return item_rows(explode_sets(joined, nutrition))
+
+
+def item_rows(portions: DataFrame) -> DataFrame:
+    """The item table's rows from log rows (with ``plate_cm``) that each carry one detection and its food."""
+    return add_item_measures(portions).select(
         "image_id", "user_id", "timestamp",
         annotated_path("image_path").alias("image_path"),
         "food_item",

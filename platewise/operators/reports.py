@@ -203,6 +203,18 @@ def calories_by_food(items: DataFrame) -> DataFrame:
             .agg(_exact_total("calories").alias("total_calories")))
 
 
+def daily_calories_by_user(items: DataFrame) -> DataFrame:
+    """Exact calorie total per user and calendar day of the meal's own, zoneless time.
+
+    Users whose ids differ only in case or in white space at the ends are one; null ids are a user of their own, and
+    so are blank ones.  Meals without a time have a null day.
+    """
+    user = F.lower(F.regexp_replace("user_id", r"(?U)^\s+|\s+$", ""))
+    return (_with_tenths(items, ["calories"])
+            .groupBy(user.alias("user_id"), F.col("timestamp").cast("date").alias("day"))
+            .agg(_exact_total("calories").alias("total_calories")))
+
+
 def approx_meal_count(items: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct meal ids, for very large stores."""
     return items.agg(F.approx_count_distinct("image_id", relative_error).cast("double").alias("estimated_meals"))

@@ -14,11 +14,12 @@ from platewise.functions.geometry import PLATE_PIXELS, PORTION_HEIGHT_CM, calibr
 from platewise.functions.geometry import estimate_volume as _volume
 from platewise.functions.geometry import polygon_area
 from platewise.functions.nutrition import default_plate, scale_nutrients as _scale
+from platewise.operators import agreement, reports, rollups
 from platewise.operators import items as item_ops
-from platewise.operators import rollups
 from platewise.operators.detections import DEFAULT_MODEL, DEFAULT_THRESHOLD, MODELS, explode_sets, for_models
 from platewise.operators.detections import photo_detection_sets, unknown_class_ids
 from platewise.operators.inference import detection_rows, run_rows, segment_photos
+from platewise.operators.masks import mask_model
 from platewise.operators.outcomes import compare_models as _compare
 from platewise.operators.skew import hot_key_join
 from platewise.plans import sql_text as _q
@@ -53,14 +54,19 @@ def estimate_nutrition(spark: SparkSession, tables_dir: str, model: str = DEFAUL
     """
     t = Tables(spark, tables_dir)
     log = read_meal_log(spark, log_dir) if log_dir else t.meal_log
-    items = item_ops.items_for_log(log, t.photo_sets(model, threshold), t.nutrition, skew)
-    dropped = unknown_class_ids(t.detections, t.class_names, model, threshold)
-    return _store_items(spark, items, dropped, store or item_store.default_store(spark), model, mode)
+    return store_run(t, log, t.detections, store or item_store.default_store(spark), model, mode, threshold, skew)
 
 
-def _store_items(spark: SparkSession, items: DataFrame, dropped: DataFrame, store: str, model: str,
-                 mode: str) -> DataFrame:
-    """Store a run's items and dropped photos; returns the model's stored rows."""
+def store_run(t: Tables, log: DataFrame, detections: DataFrame, store: str, model: str = DEFAULT_MODEL,
+              mode: str = "replace", threshold: float = DEFAULT_THRESHOLD, skew: dict | None = None) -> DataFrame:
+    """Store the items of ``log`` by ``detections``, and record its photos dropped for unknown class ids.
+
+    Returns the model's stored rows.
+    """
+    spark = t.spark
+    items = item_ops.items_for_log(log, photo_detection_sets(detections, t.nutrition, model, threshold), t.nutrition, skew)
+    dropped = unknown_class_ids(detections, t.class_names, model, threshold).join(
+        log.select("image_path").distinct(), ["image_path"], "left_semi")
     if mode == "replace":
         item_store.replace_model_items(items, store, model)
     elif mode == "append":
@@ -365,7 +371,8 @@ FROM items
 def estimate_nutrition_with_model(spark: SparkSession, tables_dir: str, model_factory, model: str = DEFAULT_MODEL,
                                   threshold: float = DEFAULT_THRESHOLD, detections_out: str | None = None,
                                   num_partitions: int | None = None, skew: dict | None = None,
-                                  store: str | None = None, mode: str = "replace") -> DataFrame:
+                                  store: str | None = None, mode: str = "replace",
+                                  contents: DataFrame | None = None) -> DataFrame:
     """Meal log -> item rows, running a segmentation model on the logged photos.
 
     Each distinct logged photo is segmented once and the model output is
@@ -373,21 +380,88 @@ def estimate_nutrition_with_model(spark: SparkSession, tables_dir: str, model_fa
     reads it, so inference never runs twice for one photo even though the
     item plan uses the detections in more than one branch.  The runs and
     detections are also appended under ``detections_out`` when given.  The
-    item rows follow the stored-detections path.  With ``store`` they and the
-    dropped photos are stored as ``estimate_nutrition`` does.
+    item rows follow the stored-detections path.  With ``store`` they are stored as
+    ``estimate_nutrition`` does, along with the photos dropped for unknown
+    classes and those that the model failed on.  ``contents`` holds the photos' bytes, see ``segment_photos``.
     """
     t = Tables(spark, tables_dir)
     staging = work_dir(spark, "segmented")
     segmented = segment_photos(t.meal_log.select("image_path"), model_factory, model,
-                               num_partitions=num_partitions)
+                               num_partitions=num_partitions, contents=contents)
     segmented.write.mode("append").parquet(staging)
     stored = spark.read.parquet(staging)
     if detections_out:
         run_rows(stored).write.mode("append").parquet(f"{detections_out}/photo_runs")
         detection_rows(stored).write.mode("append").parquet(f"{detections_out}/detections")
     dets = detection_rows(stored)
-    sets = photo_detection_sets(dets, t.nutrition, model, threshold)
-    items = item_ops.items_for_log(t.meal_log, sets, t.nutrition, skew)
     if store is None:
-        return items
-    return _store_items(spark, items, unknown_class_ids(dets, t.class_names, model, threshold), store, model, mode)
+        return item_ops.items_for_log(t.meal_log, photo_detection_sets(dets, t.nutrition, model, threshold),
+                                      t.nutrition, skew)
+    rows = store_run(t, t.meal_log, dets, store, model, mode, threshold, skew)
+    item_store.record_failed_photos(stored.where("status = 'error'"), store, model,
+                                    "append" if mode == "append" else "overwrite")
+    return rows
+
+
+def photos_to_items(spark: SparkSession, tables_dir: str, model_factory=mask_model, model: str = DEFAULT_MODEL,
+                    store: str | None = None, mode: str = "replace") -> DataFrame:
+    """From pictures to stored items in one run: segment every logged photo and store its items.
+
+    The pictures come from the ``photo_bytes`` table.  A photo without a readable picture has no items; it is
+    recorded with the reason beside the item table.  Returns the model's stored rows; other models' rows stay.
+    """
+    return estimate_nutrition_with_model(spark, tables_dir, model_factory, model, mode=mode,
+                                         store=store or item_store.default_store(spark),
+                                         contents=Tables(spark, tables_dir).photo_contents)
+
+
+def daily_calories_by_user(spark: SparkSession, tables_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Calories per user and logged day over the whole log."""
+    return reports.daily_calories_by_user(build_items(spark, tables_dir, model))
+
+
+#: daily_calories_by_user for best_1.
+DAILY_CALORIES_BY_USER_SQL = f"""
+SELECT lower(regexp_replace(user_id, '^\\s+|\\s+$', '', 'g')) AS user_id, CAST("timestamp" AS DATE) AS day,
+       CAST(sum({_q.tenths('calories')}) AS DOUBLE) / 10.0 AS total_calories
+FROM ({ITEMS_FROM_LOG_SQL}) GROUP BY ALL
+"""
+
+
+def model_agreement(spark: SparkSession, tables_dir: str, model_a: str = "best_1", model_b: str = "best_2",
+                    threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Which names two models give the same food on a photo, and what the second misses."""
+    t = Tables(spark, tables_dir)
+    return agreement.model_agreement(t.photo_runs, t.detections, t.class_names, model_a, model_b, threshold)
+
+
+def _shares_sql(model: str) -> str:
+    """Kept regions of the photos usable for ``model``, with their box as shares of the photo's width and height."""
+    return f"""
+    SELECT r.image_path, d.det_idx, lower(n.food_item) AS food,
+           list_min([p.x FOR p IN polygon])::DOUBLE / nullif(r.width, 0) AS x0,
+           list_max([p.x FOR p IN polygon])::DOUBLE / nullif(r.width, 0) AS x1,
+           list_min([p.y FOR p IN polygon])::DOUBLE / nullif(r.height, 0) AS y0,
+           list_max([p.y FOR p IN polygon])::DOUBLE / nullif(r.height, 0) AS y1
+    FROM (SELECT DISTINCT ON (image_path) * FROM photo_runs WHERE model_name = '{model}') r
+    LEFT JOIN (SELECT DISTINCT ON (image_path, det_idx) * FROM detections
+               WHERE model_name = '{model}' AND confidence > 0.25) d USING (image_path)
+    LEFT JOIN (SELECT DISTINCT class_id, food_item FROM class_names WHERE model_name = '{model}') n USING (class_id)
+    WHERE r.status <> 'error'
+    QUALIFY NOT bool_or(d.det_idx IS NOT NULL AND n.food_item IS NULL) OVER (PARTITION BY r.image_path)"""
+
+
+#: model_agreement of best_1 and best_2.
+MODEL_AGREEMENT_SQL = f"""
+WITH a AS ({_shares_sql('best_1')}), b AS ({_shares_sql('best_2')}),
+pairs AS (SELECT a.image_path, a.det_idx, b.det_idx AS partner, b.food,
+                 greatest(least(a.x1, b.x1) - greatest(a.x0, b.x0), 0)
+                   * greatest(least(a.y1, b.y1) - greatest(a.y0, b.y0), 0) AS common,
+                 (a.x1 - a.x0) * (a.y1 - a.y0) + (b.x1 - b.x0) * (b.y1 - b.y0) - common AS together
+          FROM a JOIN b USING (image_path) WHERE a.x0 + a.y0 + b.x0 + b.y0 IS NOT NULL),
+best AS (SELECT DISTINCT ON (image_path, det_idx) * FROM pairs WHERE together > 0 AND common / together >= 0.5
+         ORDER BY image_path, det_idx, common / together DESC, partner)
+SELECT a.food AS food_a, best.food AS food_b, count(*) AS n_regions
+FROM a LEFT JOIN best USING (image_path, det_idx)
+WHERE a.det_idx IS NOT NULL AND a.image_path IN (SELECT image_path FROM b) GROUP BY ALL
+"""

@@ -37,6 +37,11 @@ class Tables:
     def photo_files(self) -> DataFrame:
         return self.read("photo_files")
 
+    @property
+    def photo_contents(self) -> DataFrame:
+        """The stored pictures: image_path and content."""
+        return self.read("photo_bytes").withColumnRenamed("path", "image_path")
+
     @property
     def nutrition_items(self) -> DataFrame:
         return self.read("nutrition_items")

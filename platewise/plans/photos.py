@@ -11,6 +11,7 @@ from platewise.functions.nutrition import DEFAULT_PLATE_CM
 from platewise.functions.text import annotated_path
 from platewise.operators.detections import DEFAULT_MODEL, DEFAULT_THRESHOLD, explode_sets, photo_detection_sets
 from platewise.operators.inference import detection_rows, run_rows, segment_photos
+from platewise.operators.masks import mask_model
 from platewise.operators.items import add_item_measures
 from platewise.operators.outcomes import photos_to_infer
 from platewise.plans import sql_text as _q
@@ -126,23 +127,37 @@ FROM joined
 
 def infer_pending_photos(spark: SparkSession, tables_dir: str, model_factory, output: str,
                          model: str = DEFAULT_MODEL, runs: DataFrame | None = None,
-                         num_partitions: int | None = None) -> DataFrame:
+                         num_partitions: int | None = None, contents: DataFrame | None = None) -> DataFrame:
     """Segment the logged photos that have no inference run for ``model`` yet.
 
     Runs already stored (``runs``, by default the folder's ``photo_runs``) are
     skipped, so each photo is processed once per model.  The new runs and
     detections are appended under ``output`` (``photo_runs`` and
     ``detections`` sub-folders, in the layouts of those tables); the new runs
-    are returned, read back from storage.
+    are returned, read back from storage.  ``contents`` holds the photos' bytes, see ``segment_photos``.
     """
     t = Tables(spark, tables_dir)
     stored = t.photo_runs if runs is None else runs
     pending = photos_to_infer(t.meal_log, stored, t.photo_files, model).select("image_path")
     batch_dir = work_dir(spark, "inference-batch")
-    segmented = segment_photos(pending, model_factory, model, num_partitions=num_partitions)
+    segmented = segment_photos(pending, model_factory, model, num_partitions=num_partitions, contents=contents)
     segmented.write.mode("append").parquet(batch_dir)
     segmented = spark.read.parquet(batch_dir)
     new_runs = run_rows(segmented)
     new_runs.write.mode("append").parquet(f"{output}/photo_runs")
     detection_rows(segmented).write.mode("append").parquet(f"{output}/detections")
     return spark.read.parquet(batch_dir).select("image_path", "model_name", "status", "error")
+
+
+def infer_pending_pictures(spark: SparkSession, tables_dir: str, output: str | None = None,
+                           model: str = DEFAULT_MODEL, model_factory=mask_model) -> DataFrame:
+    """``infer_pending_photos`` over the pictures of the ``photo_bytes`` table; by default into a new folder."""
+    return infer_pending_photos(spark, tables_dir, model_factory, output or work_dir(spark, "inference"), model,
+                                contents=Tables(spark, tables_dir).photo_contents)
+
+
+def segment_logged_photos(spark: SparkSession, tables_dir: str, model_factory=mask_model,
+                          model: str = DEFAULT_MODEL) -> DataFrame:
+    """Segment every distinct logged photo from the pictures of the ``photo_bytes`` table; nothing is stored."""
+    t = Tables(spark, tables_dir)
+    return segment_photos(t.meal_log, model_factory, model, contents=t.photo_contents)

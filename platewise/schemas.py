@@ -50,6 +50,12 @@ PHOTO_FILES = T.StructType([
     T.StructField("length", T.LongType()),
 ])
 
+#: Stored pictures: one row per photo.
+PHOTO_BYTES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 CLASS_NAMES = T.StructType([
     T.StructField("model_name", T.StringType()),
     T.StructField("class_id", T.IntegerType()),

@@ -2,8 +2,9 @@
 
 Layout: ``<store>/model_name=<model>/part-*.parquet``.  Rows without a model
 (imported from the older store) live in the null partition, apart from every
-model's.  Photos dropped for an unknown class id are recorded under
-``<store>/_dropped/model_name=<model>``, a hidden folder the table scan skips.
+model's.  Photos that gave no items are recorded beside the table, in hidden folders that the
+table scan skips: ``<store>/_dropped/model_name=<model>`` for those dropped for an
+unknown class id, ``<store>/_failed/model_name=<model>`` for those that no model could read.
 
 Replacing a model overwrites that model's folder only (a static overwrite),
 so other models' rows are untouched and an empty replacement really removes
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from platewise.schemas import ITEM_COLUMNS, ITEMS
 from platewise.session import work_dir
 
-DROPPED_DIR = "_dropped"
+DROPPED_DIR, FAILED_DIR = "_dropped", "_failed"
+DROPPED = "model_name string, image_path string, class_ids array<int>"
+FAILED = "model_name string, image_path string, error string"
 
 
 def default_store(spark: SparkSession) -> str:
@@ -81,10 +84,35 @@ def clear_items(spark: SparkSession, store: str) -> bool:
 
 
 def record_dropped_photos(dropped: DataFrame, store: str, model: str, mode: str = "overwrite") -> None:
-    """Keep the photos a run dropped for unknown class ids beside the table; ``append`` keeps earlier records."""
-    dropped.write.mode(mode).parquet(f"{store.rstrip('/')}/{DROPPED_DIR}/model_name={model}")
+    """Keep the photos a run dropped for unknown class ids (image_path, class_ids); ``append`` keeps earlier records."""
+    dropped.select("image_path", "class_ids").write.mode(mode).parquet(_model_folder(f"{store.rstrip('/')}/{DROPPED_DIR}", model))
+
+
+def record_failed_photos(failed: DataFrame, store: str, model: str, mode: str = "overwrite") -> None:
+    """Keep the photos a model failed on (image_path, error); ``append`` keeps earlier records."""
+    failed.select("image_path", "error").write.mode(mode).parquet(_model_folder(f"{store.rstrip('/')}/{FAILED_DIR}", model))
+
+
+def _read_record(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def read_dropped_photos(spark: SparkSession, store: str) -> DataFrame:
-    """The dropped-photo records of every model."""
-    return spark.read.parquet(f"{store.rstrip('/')}/{DROPPED_DIR}")
+    """The photos dropped for unknown class ids: one row per model and photo, however often the model ran.
+
+    ``class_ids`` are the unknown ids of all recorded runs, ascending.  A store without a record gives no rows.
+    """
+    rows = _read_record(spark, f"{store.rstrip('/')}/{DROPPED_DIR}", DROPPED)
+    ids = F.array_sort(F.array_distinct(F.flatten(F.collect_set("class_ids"))))
+    return rows.groupBy("model_name", "image_path").agg(ids.alias("class_ids"))
+
+
+def read_failed_photos(spark: SparkSession, store: str) -> DataFrame:
+    """The photos that models failed on, with the reason; repeated records count once."""
+    rows = _read_record(spark, f"{store.rstrip('/')}/{FAILED_DIR}", FAILED)
+    return rows.select("model_name", "image_path", "error").distinct()

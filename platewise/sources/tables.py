@@ -21,6 +21,7 @@ SCHEMAS = {
     "detections": schemas.DETECTIONS,
     "photo_runs": schemas.PHOTO_RUNS,
     "photo_files": schemas.PHOTO_FILES,
+    "photo_bytes": schemas.PHOTO_BYTES,
     "class_names": schemas.CLASS_NAMES,
     "food_catalog": schemas.FOOD_CATALOG,
     "nutrition_items": schemas.LEGACY_ITEMS,

@@ -37,7 +37,7 @@ def write_tables(spark, **tables) -> str:
     folder = tempfile.mkdtemp(prefix="platewise-tables-")
     declared = {
         "meal_log": schemas.MEAL_LOG, "detections": schemas.DETECTIONS, "photo_runs": schemas.PHOTO_RUNS,
-        "photo_files": schemas.PHOTO_FILES, "class_names": schemas.CLASS_NAMES,
+        "photo_files": schemas.PHOTO_FILES, "photo_bytes": schemas.PHOTO_BYTES, "class_names": schemas.CLASS_NAMES,
         "food_catalog": schemas.FOOD_CATALOG, "nutrition_items": schemas.LEGACY_ITEMS,
     }
     declared["nutrition_items_v1"] = schemas.LEGACY_ITEMS_V1

@@ -55,6 +55,8 @@ CASES = {
     "flatten_items": (batch.flatten_items, batch.FLATTEN_ITEMS_SQL),
     "headline_by_model": (batch.headline_by_model, batch.HEADLINE_BY_MODEL_SQL),
     "compare_models": (batch.compare_models, batch.COMPARE_MODELS_SQL),
+    "daily_calories_by_user": (batch.daily_calories_by_user, batch.DAILY_CALORIES_BY_USER_SQL),
+    "model_agreement": (batch.model_agreement, batch.MODEL_AGREEMENT_SQL),
     "scan_photos": (photos.scan_photos, photos.SCAN_PHOTOS_SQL),
     "analyze_photos": (photos.analyze_photos, photos.ANALYZE_PHOTOS_SQL),
 }

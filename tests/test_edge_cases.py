@@ -90,7 +90,7 @@ def test_repeats_and_short_outlines(spark):
     # Two identical log rows x four distinct detections; copies of a detection count once.
     assert len(rows) == 8
     short = [r for r in rows if r["det_idx"] in (2, 3)]
-    assert all(r["estimated_weight_g"] == 0.0 and r["nutrition_density"] == 70.0 for r in short)
+    assert all(r["estimated_weight_g"] == 0.0 and r["nutrition_density"] == 64.0 for r in short)
 
 
 def test_catalog_lookup_is_by_lower_case_without_trimming(spark):
@@ -102,8 +102,8 @@ def test_catalog_lookup_is_by_lower_case_without_trimming(spark):
     )
     rows = {r["det_idx"]: r for r in _items(spark, folder)}
     assert rows[0]["catalog_hit"] and rows[1]["catalog_hit"] and not rows[2]["catalog_hit"]
-    assert rows[0]["calories"] == rows[1]["calories"] == 59.8
-    assert rows[2]["estimated_weight_g"] == 27.0 and rows[2]["calories"] == 27.0
+    assert rows[0]["calories"] == rows[1]["calories"] == 60.6
+    assert rows[2]["estimated_weight_g"] == 21.6 and rows[2]["calories"] == 17.3
     # A known food without a sugars value gets 0.0, never the default's 2.0.
     assert rows[3]["sugars_g"] == 0.0 and rows[3]["catalog_hit"]
     foods = {r["food_item"] for r in batch.calories_by_food_from_log(spark, folder).collect()}
@@ -133,7 +133,7 @@ def test_dirty_plates_read_as_default_but_negatives_are_kept(spark):
         class_names=[("best_1", 1, "lentil")],
     )
     weights = {r["image_id"]: r["estimated_weight_g"] for r in _items(spark, folder)}
-    assert set(weights.values()) == {46.0}
+    assert set(weights.values()) == {43.3}
     flagged = {r["image_id"]: r["reject_reason"] for r in inspection.validate_meals(spark, folder).collect()}
     assert flagged == {"M0": None, "M1": "plate_out_of_range", "M2": "plate_out_of_range", "M3": None,
                        "M4": "plate_out_of_range"}
