@@ -17,9 +17,15 @@ from platewise.session import work_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no known language (no text, or not a single letter)."""
-    found = language.identify(docs, language.learn_languages(docs))
-    return found.where(found["lang_pred"] != language.UNKNOWN).select(docs.columns)
+    """Fill in missing languages, and drop documents in none (no text, or not a single letter).
+
+    Without any labelled document there is nothing to learn from, and the languages stay null.
+    """
+    model = language.learn_languages(docs)
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
