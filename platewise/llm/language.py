@@ -9,7 +9,6 @@ one matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -22,15 +21,14 @@ from platewise.llm.common import fold, read_table
 
 #: N-grams are hashed into so many slots.
 SLOTS = 1 << 15
-#: Most languages told apart, training texts per language, and landmarks per language.
-LANGUAGES, TEXTS, LANDMARKS = 200, 400, 64
+#: Training texts and landmarks for each language, and for all languages together.
+TEXTS, LANDMARKS = 400, 64
+ALL_TEXTS, ALL_LANDMARKS = 40_000, 2_048
 RIDGE = 1e-3
 #: Documents scored in one matrix product.
 BATCH = 64
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def mark_ngrams(text: str, present: np.ndarray) -> None:
     """Set the slots of the text's n-grams; case is ignored."""
@@ -45,7 +43,7 @@ def mark_ngrams(text: str, present: np.ndarray) -> None:
 
 
 def has_letter(text: str | None) -> bool:
-    return bool(text) and _LETTER.search(text) is not None
+    return any(map(str.isalpha, text or ""))
 
 
 @dataclass
@@ -66,15 +64,16 @@ class LanguageModel:
         names = sorted(set(labels))
         if not names:
             return cls([], np.zeros((SLOTS, 0), np.float32))
-        texts = np.zeros((len(slots), SLOTS), np.float32)
-        for row, s in zip(texts, slots):
-            row[s] = 1 / np.sqrt(max(len(s), 1))
-        chosen = np.concatenate([np.flatnonzero(labels == name)[:LANDMARKS] for name in names])
-        landmarks = texts[chosen]
+        most = max(1, min(LANDMARKS, ALL_LANDMARKS // len(names)))
+        chosen = np.concatenate([np.flatnonzero(labels == name)[:most] for name in names])
+        landmarks = np.zeros((len(chosen), SLOTS), np.float32)
+        for row, i in zip(landmarks, chosen):
+            row[slots[i]] = 1 / np.sqrt(max(len(slots[i]), 1))
+        shared = np.array([landmarks[:, s].sum(1) / np.sqrt(max(len(s), 1)) for s in slots])
         values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
         kept = values > 1e-6 * values[-1]
         project = vectors[:, kept] / np.sqrt(values[kept])
-        points = (texts @ landmarks.T) @ project
+        points = shared @ project
         wanted = (labels[:, None] == np.array(names, object)).astype(np.float64)
         share = np.sqrt(wanted.sum(0)[wanted.argmax(1)])[:, None]
         points, wanted = points / share, wanted / share
@@ -99,14 +98,14 @@ class LanguageModel:
 def learn_languages(docs: DataFrame, texts: int = TEXTS) -> LanguageModel:
     """Fit a model on about ``texts`` documents per language of ``docs`` (``text``, ``lang``).
 
-    The sample is picked by a hash of id and language.  Texts without a letter
-    and null languages teach nothing; beyond ``LANGUAGES`` languages the
-    rarest are left out.
+    With more than ``ALL_TEXTS / texts`` languages, each has fewer.  The sample is picked by a hash of
+    id and language.  Texts without a letter and null languages teach nothing.
     """
     docs = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text", "lang").where("lang is not null")
-    counts = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    counts = docs.groupBy("lang").count().collect()
     if not counts:
         return LanguageModel.fit([], [])
+    texts = min(texts, max(1, ALL_TEXTS // len(counts)))
     picked = docs.sparkSession.createDataFrame(
         [(lang, int(min(1.0, texts / n) * (1 << 40))) for lang, n in counts], "lang string, below long")
 

@@ -208,8 +208,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``.
 
-    Rows without an id stay, and so do rows that repeat a kept id.
+    If ids are null or repeated, the first row of each group stays instead.
     """
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows > ids:
+        numbered = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("doc_id"),
+                                      "text"))
+        groups = near_duplicates(numbered, shingle_words, max_distance)
+        first = groups.where("doc_id = component_id").select("doc_id")
+        return numbered.join(first, "doc_id", "left_semi").select("row.*")
     groups = near_duplicates(docs, shingle_words, max_distance)
     dropped = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct())
     return docs.join(dropped, docs["doc_id"].cast("long") == dropped["dropped_id"], "left_anti")
