@@ -203,15 +203,41 @@ def calories_by_food(items: DataFrame) -> DataFrame:
             .agg(_exact_total("calories").alias("total_calories")))
 
 
+def one_user(user_id: str = "user_id") -> Column:
+    """User id without white space at the ends, in lower case."""
+    return F.lower(F.regexp_replace(user_id, r"(?U)^\s+|\s+$", ""))
+
+
+def weekly_user_report(items: DataFrame) -> DataFrame:
+    """Each user's weeks, from Monday: meals, calories, the change from the week before, mean score and top food.
+
+    Users are told apart as in ``daily_calories_by_user``; meals without a time have a null week.  The change is null
+    unless the calendar week just before has items.  The top food has the most calories (ties: first by code point).
+    """
+    week = F.date_trunc("week", F.col("timestamp").cast("date").cast("timestamp_ntz")).cast("date")
+    rows = _with_tenths(items, ["calories"]).withColumn("user", one_user()).withColumn("week", week)
+    foods = (rows.groupBy("user", "week", "food_item").agg(F.sum("`__r_calories__t`").alias("tenths"))
+             .groupBy("user", "week").agg(F.min(F.struct((-F.coalesce("tenths", F.lit(0))).alias("order"), "food_item"))
+                                          .alias("top"), F.coalesce(F.sum("tenths"), F.lit(0)).alias("tenths"))
+             .withColumnsRenamed({"user": "top_user", "week": "top_week"}))
+    totals = rows.groupBy("user", "week").agg(F.count_distinct("image_id").alias("n_meals"),
+                                              exact_mean("nutrition_density").alias("avg_nutrition_density"))
+    joined = totals.join(foods, F.col("user").eqNullSafe(F.col("top_user")) & F.col("week").eqNullSafe(F.col("top_week")))
+    before = Window.partitionBy("user").orderBy("week")
+    change = F.when(F.lag("week").over(before) == F.date_sub("week", 7),
+                    (F.col("tenths") - F.lag("tenths").over(before)) / 10.0)
+    return joined.select(F.col("user").alias("user_id"), "week", "n_meals", (F.col("tenths") / 10.0).alias("total_calories"),
+                         change.alias("calories_change"), "avg_nutrition_density", F.col("top.food_item").alias("top_food"))
+
+
 def daily_calories_by_user(items: DataFrame) -> DataFrame:
     """Exact calorie total per user and calendar day of the meal's own, zoneless time.
 
     Users whose ids differ only in case or in white space at the ends are one; null ids are a user of their own, and
     so are blank ones.  Meals without a time have a null day.
     """
-    user = F.lower(F.regexp_replace("user_id", r"(?U)^\s+|\s+$", ""))
     return (_with_tenths(items, ["calories"])
-            .groupBy(user.alias("user_id"), F.col("timestamp").cast("date").alias("day"))
+            .groupBy(one_user().alias("user_id"), F.col("timestamp").cast("date").alias("day"))
             .agg(_exact_total("calories").alias("total_calories")))
 
 

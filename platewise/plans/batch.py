@@ -14,7 +14,7 @@ from platewise.functions.geometry import PLATE_PIXELS, PORTION_HEIGHT_CM, calibr
 from platewise.functions.geometry import estimate_volume as _volume
 from platewise.functions.geometry import polygon_area
 from platewise.functions.nutrition import default_plate, scale_nutrients as _scale
-from platewise.operators import agreement, reports, rollups
+from platewise.operators import agreement, reports, rollups, sweep
 from platewise.operators import items as item_ops
 from platewise.operators.detections import DEFAULT_MODEL, DEFAULT_THRESHOLD, MODELS, explode_sets, for_models
 from platewise.operators.detections import photo_detection_sets, unknown_class_ids
@@ -420,6 +420,17 @@ def daily_calories_by_user(spark: SparkSession, tables_dir: str, model: str = DE
     return reports.daily_calories_by_user(build_items(spark, tables_dir, model))
 
 
+def weekly_user_report(spark: SparkSession, tables_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Each user's weeks over the whole log, with the change from the week before."""
+    return reports.weekly_user_report(build_items(spark, tables_dir, model))
+
+
+def confidence_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What confidence thresholds from 0.10 to 0.90 would do to each model's items."""
+    t = Tables(spark, tables_dir)
+    return sweep.confidence_sweep(t.meal_log, t.detections, t.nutrition)
+
+
 #: daily_calories_by_user for best_1.
 DAILY_CALORIES_BY_USER_SQL = f"""
 SELECT lower(regexp_replace(user_id, '^\\s+|\\s+$', '', 'g')) AS user_id, CAST("timestamp" AS DATE) AS day,
@@ -465,3 +476,18 @@ SELECT a.food AS food_a, best.food AS food_b, count(*) AS n_regions
 FROM a LEFT JOIN best USING (image_path, det_idx)
 WHERE a.det_idx IS NOT NULL AND a.image_path IN (SELECT image_path FROM b) GROUP BY ALL
 """
+
+#: weekly_user_report for best_1.
+WEEKLY_USER_REPORT_SQL = f"""
+WITH items AS (SELECT lower(regexp_replace(user_id, '^\\s+|\\s+$', '', 'g')) AS user_id, image_id, food_item,
+                      CAST(date_trunc('week', "timestamp") AS DATE) AS week, {_q.tenths('calories')} AS cal,
+                      {_q.tenths('nutrition_density')} AS score FROM ({ITEMS_FROM_LOG_SQL})),
+weeks AS (SELECT user_id, week, count(DISTINCT image_id) AS n_meals, sum(cal) AS cal,
+                 CAST(sum(score) AS DOUBLE) / (count(score) * 10.0) AS score FROM items GROUP BY ALL),
+foods AS (SELECT user_id, week, food_item FROM items GROUP BY user_id, week, food_item
+          QUALIFY row_number() OVER (PARTITION BY user_id, week ORDER BY sum(cal) DESC, food_item) = 1)
+SELECT w.user_id, w.week, w.n_meals, CAST(w.cal AS DOUBLE) / 10.0 AS total_calories,
+       CAST(w.cal - b.cal AS DOUBLE) / 10.0 AS calories_change, w.score AS avg_nutrition_density, f.food_item AS top_food
+FROM weeks w JOIN foods f ON f.user_id IS NOT DISTINCT FROM w.user_id AND f.week IS NOT DISTINCT FROM w.week
+LEFT JOIN weeks b ON b.user_id IS NOT DISTINCT FROM w.user_id AND b.week = w.week - 7
+"""

@@ -57,6 +57,7 @@ CASES = {
     "compare_models": (batch.compare_models, batch.COMPARE_MODELS_SQL),
     "daily_calories_by_user": (batch.daily_calories_by_user, batch.DAILY_CALORIES_BY_USER_SQL),
     "model_agreement": (batch.model_agreement, batch.MODEL_AGREEMENT_SQL),
+    "weekly_user_report": (batch.weekly_user_report, batch.WEEKLY_USER_REPORT_SQL),
     "scan_photos": (photos.scan_photos, photos.SCAN_PHOTOS_SQL),
     "analyze_photos": (photos.analyze_photos, photos.ANALYZE_PHOTOS_SQL),
 }
