@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from platewise.functions.nutrition import DEFAULT_PLATE_CM
 from platewise.operators import reports

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise import schemas
-from platewise.operators.inference import Region, Segmentation, segment_photos
+from platewise.operators.inference import segment_photos
 from platewise.operators.masks import mask_model, read_grey_png
 from platewise.plans import batch
 from platewise.plans.uploads import upload_to_dashboard
