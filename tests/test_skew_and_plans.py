@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 
 from platewise.operators.skew import frequent_keys, hot_key_join
 from platewise.plans import batch, dashboard
@@ -62,7 +63,28 @@ def test_hot_keys_are_capped_and_the_rest_still_joins(spark):
     # Made-up rows: twelve keys all above the row threshold, only five may be broadcast.
     big = spark.createDataFrame([(f"k{i}", j) for i in range(12) for j in range(6)], "k string, v int")
     nested = spark.createDataFrame([(f"k{i}", [i]) for i in range(12)], "k string, arr array<int>")
-    assert frequent_keys(big, "k", min_rows=3, max_hot_keys=5).count() == 5
+    assert frequent_keys(big, "k", min_rows=3, max_keys=5).count() == 5
     got = hot_key_join(big, nested, "k", "arr", min_rows=3, max_hot_keys=5, max_elements=10)
     assert as_multiset(got.select("k", "v", "arr").collect()) == as_multiset(
         big.join(nested, ["k"]).select("k", "v", "arr").collect())
+
+
+def test_a_hot_key_too_large_to_broadcast_is_spread_over_tasks(spark):
+    # Made-up rows: 'wide' holds nearly all rows and has too many elements to broadcast, 'long' too much text.
+    big = spark.createDataFrame([("wide", i) for i in range(400)] + [("long", i) for i in range(40)]
+                                + [("cold", 1), (None, 2)], "k string, v int")
+    nested = spark.createDataFrame([("wide", ["a"] * 30), ("long", ["b" * 500]), ("cold", ["c"])],
+                                   "k string, arr array<string>")
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        got = hot_key_join(big, nested, "k", "arr", min_rows=10, max_elements=10, max_chars=100)
+        rows = got.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((r.k, r.v) for r in rows) == sorted((r.k, r.v) for r in big.collect() if r.k)
+    tasks = [r.task for r in rows if r.k == "wide"]
+    assert len(set(tasks)) > 3 and max(map(tasks.count, tasks)) < 300
