@@ -3,7 +3,8 @@
 A scan lists every string that could be a key or password.  The forest then
 judges each finding by its length, the transitions between its characters, how
 much of it dictionary words cover, whether it is part of a path, and its
-neighbouring words.  It learns from findings that someone has labelled.
+neighbouring words.  It learns from findings that someone has labelled, or
+from those that ``label_findings`` is sure of.
 """
 
 from __future__ import annotations
@@ -34,6 +35,13 @@ _STRING = r"A-Za-z0-9_+/=\-"
 #: A string with a digit, or any value that is assigned to a name.
 CANDIDATE = re.compile(rf"(?<![{_STRING}])(?=[A-Za-z_+/=\-]{{0,64}}[0-9])[{_STRING}]{{{SHORTEST},}}"
                        rf"|(?<=[=:])[\"' ]{{0,3}}([^\s\"']{{{SHORTEST},}})")
+#: A name and "=" in front of a value, which belong to the text before it.
+_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_\-]*=(?=[^=].{7})")
+#: Formats of well-known keys; what stands before a secret; what stands before a hash; phone, card and other numbers.
+KEY_FORMAT = r"^(AKIA[0-9A-Z]{16}|gh[oprsu]_[A-Za-z0-9]{36})$"
+NAMED = rf"(?i)({'|'.join(NAMES)})[\w\-]*[\"']?\s*[=:]\s*[\"']?$|bearer\s+$"
+HASH_NAMED = r"(?i)\b(commit|revision|checksum|digest|etag|md5|sha-?\d*)\s*[=:]?\s*[\"']?$"
+NUMBER = r"^[0-9\-/]+$"
 _HAS_CANDIDATE = re.compile(r"[0-9=:]")
 _WORD = re.compile(r"[A-Za-z]{3,}")
 
@@ -50,7 +58,9 @@ def find_candidates(text: str) -> list[tuple[int, str, str, str]]:
             break
         group = 1 if match.group(1) else 0
         start, end = match.span(group)
-        found.append((start, match.group(group), text[max(0, start - 40):start], text[end:end + 40]))
+        name = _NAME.match(text, start, end)
+        start = name.end() if name else start
+        found.append((start, text[start:end], text[max(0, start - 40):start], text[end:end + 40]))
     return found
 
 
@@ -115,13 +125,23 @@ def scan(docs: DataFrame) -> DataFrame:
         run, "doc_id long, start int, string string, before string, after string")
 
 
+def label_findings(findings: DataFrame) -> DataFrame:
+    """Add ``secret`` to the columns of ``scan``: 1 for sure secrets, 0 for sure false alarms, null if in doubt.
+
+    Keys of well-known formats and values assigned to names like "password" are
+    secrets; what is called a hash or a commit, and plain numbers, are not.
+    """
+    return findings.withColumn("secret", F.when(F.col("string").rlike(KEY_FORMAT) | F.col("before").rlike(NAMED), 1)
+                               .when(F.col("before").rlike(HASH_NAMED) | F.col("string").rlike(NUMBER), 0))
+
+
 def learn_filter(findings: DataFrame, docs: DataFrame, rows: int = TRAINING_ROWS) -> SecretFilter:
     """Train on labelled findings: the columns of ``scan`` and ``secret`` (1 for true secrets, 0 for false alarms).
 
-    The dictionary holds the most frequent words of about ``rows`` documents.
-    Without labelled findings, the filter lets everything through.
+    Findings whose ``secret`` is null are left out, and about ``rows`` of the others
+    are used.  The dictionary holds the most frequent words of all documents.  Without labelled findings, the filter lets everything through.
     """
-    words = bounded_sample(docs.select("doc_id", "text"), F.col("doc_id"), rows).select(
+    words = docs.select(
         F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[a-z]{3,12}"), F.lit(0))).alias("word"))
     top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()
     dictionary = frozenset(r["word"] for r in top)
