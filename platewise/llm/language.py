@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,8 +107,10 @@ def learn_languages(docs: DataFrame, texts: int = TEXTS) -> LanguageModel:
     if not counts:
         return LanguageModel.fit([], [])
     texts = min(texts, max(1, ALL_TEXTS // len(counts)))
-    picked = docs.sparkSession.createDataFrame(
-        [(lang, int(min(1.0, texts / n) * (1 << 40))) for lang, n in counts], "lang string, below long")
+    # From an Arrow table, as rows of Python objects would start a second set of Python workers.
+    picked = docs.sparkSession.createDataFrame(pa.table({
+        "lang": pa.array([lang for lang, _ in counts], pa.string()),
+        "below": pa.array([int(min(1.0, texts / n) * (1 << 40)) for _, n in counts], pa.int64())}))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -141,7 +144,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                                 "score": np.concatenate([s for _, s in parts] or [np.empty(0)])})
 
     names = [f"`{c.replace('`', '``')}`" for c in docs.columns if c.lower() not in ("lang_pred", "lang_score")]
-    found = docs.select(*names, predict("text").alias("lang_pred"))
+    # A deterministic function would run again, in further workers, for a filter on its result.
+    found = docs.select(*names, predict.asNondeterministic()("text").alias("lang_pred"))
     return found.select(*names, F.col("lang_pred.lang").alias("lang_pred"), F.col("lang_pred.score").alias("lang_score"))
 
 

@@ -25,6 +25,16 @@ def test_many_languages(spark, monkeypatch):
     assert sum(r["lang"] == r["lang_pred"] for r in found) > 0.9 * len(found)
 
 
+def test_a_filter_on_the_language_does_not_predict_again(spark):
+    draw = random.Random(4)
+    rows = [(i, sentence(draw, "etaoinshr"), "en") for i in range(20)] + [(20, "12 ½ !!", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify(docs, language.learn_languages(docs)).where(f"lang_pred != '{language.UNKNOWN}'")
+    assert found.count() == 20
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_signs_are_no_letters():
     assert not any(map(language.has_letter, [None, "", "½ ² ① 12 _ !"]))
     assert language.has_letter("½ é")
